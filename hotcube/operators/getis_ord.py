@@ -79,3 +79,25 @@ def getis_ord_fitted(cube: DataFrame, grid: FittedGrid) -> DataFrame:
     return (sums_df.withColumn("w", w)
             .withColumn("z", z_fitted(F.col("local_sum"), F.col("w"), cells, m, s))
             .select(*CUBE_KEYS, "v", "local_sum", "w", "z"))
+
+
+def getis_ord_by_step(cube: DataFrame, grid: Grid, group: str) -> DataFrame:
+    """Spatial Gi* scored separately for each value of ``group``.
+
+    ``grid`` must have a single time step; each group (a day, say) is its
+    own ``nx x ny`` grid with 3 x 3 neighbourhoods and its own moments.
+    Per-group sums are one small aggregate joined back on the group key.
+    Result ``group, x, y, t, v, local_sum, w, z`` for every cell of every group.
+    """
+    if grid.nt != 1:
+        raise ValueError("per-step scoring needs a grid with one time step")
+    n = grid.n_cells
+    sums = cube.groupBy(group).agg(
+        F.sum("v").cast("long").alias("total"),
+        F.sum(F.col("v").cast(mo.WIDE) * F.col("v").cast(mo.WIDE)).alias("total_sq_wide"))
+    mean, sd = mo.standard_mean_sd(F.col("total"), F.col("total_sq_wide"), n)
+    dense = nb.dense_spatial_sums(cube, grid, group).join(sums, group)
+    w = nb.standard_size(F.col("x"), F.col("y"), F.col("t"), grid)
+    return (dense.withColumn("w", w)
+            .withColumn("z", z_standard(F.col("local_sum"), F.col("w"), mean, sd, n))
+            .select(group, *CUBE_KEYS, "v", "local_sum", "w", "z"))

@@ -22,6 +22,8 @@ Two neighbourhood rules exist:
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -31,12 +33,16 @@ from hotcube.operators.cells import CUBE_KEYS, clip_to_grid, dense_cells
 OFFSETS = [(dx, dy, dt) for dx in (-1, 0, 1) for dy in (-1, 0, 1) for dt in (-1, 0, 1)]
 
 
-def offsets() -> Column:
-    """The 27 offsets as a literal array of ``struct<dx, dy, dt>``."""
+# The 9 offsets within one time step, for purely spatial neighbourhoods.
+SPATIAL_OFFSETS = [o for o in OFFSETS if o[2] == 0]
+
+
+def offsets(offs: Sequence[tuple[int, int, int]] = tuple(OFFSETS)) -> Column:
+    """Offsets as a literal array of ``struct<dx, dy, dt>`` (all 27 by default)."""
     return F.array(*[F.struct(F.lit(dx).cast("long").alias("dx"),
                               F.lit(dy).cast("long").alias("dy"),
                               F.lit(dt).cast("long").alias("dt"))
-                     for dx, dy, dt in OFFSETS])
+                     for dx, dy, dt in offs])
 
 
 def _axis_width(i: Column, n: int | Column) -> Column:
@@ -72,9 +78,9 @@ def fitted_size(x: Column, y: Column, t: Column, xc: int, ny: int, nt: int) -> C
     return (wx * wy * wt).cast("long")
 
 
-def _expand(cube: DataFrame) -> DataFrame:
-    """Each cube row once per offset: ``x, y, t, v, dx, dy, dt``."""
-    return cube.select(*CUBE_KEYS, "v", F.inline(offsets()))
+def _expand(cube: DataFrame, offs=tuple(OFFSETS), extra: Sequence[str] = ()) -> DataFrame:
+    """Each cube row once per offset: ``*extra, x, y, t, v, dx, dy, dt``."""
+    return cube.select(*extra, *CUBE_KEYS, "v", F.inline(offsets(offs)))
 
 
 def neighbors_standard(cube: DataFrame, grid: Grid = STANDARD_GRID) -> DataFrame:
@@ -110,13 +116,14 @@ def neighbor_count_fitted(cube: DataFrame, xc: int, ny: int, nt: int = 31) -> Da
     return cube.select(*CUBE_KEYS, fitted_size(F.col("x"), F.col("y"), F.col("t"), xc, ny, nt).alias("w"))
 
 
-def _scatter(cube: DataFrame, grid: Grid | None) -> DataFrame:
-    """``x, y, t, contrib, own``: each cube cell's count sent to every cell
-    within one step (targets outside ``grid`` dropped when it is given).
-    ``own`` carries the cell's own count on the zero offset."""
-    e = _expand(cube)
+def _scatter(cube: DataFrame, grid: Grid | None, offs=tuple(OFFSETS),
+             extra: Sequence[str] = ()) -> DataFrame:
+    """``*extra, x, y, t, contrib, own, occupied``: each cube cell's count
+    sent to every cell within one step (targets outside ``grid`` dropped when
+    it is given). ``own`` carries the cell's own count on the zero offset."""
+    e = _expand(cube, offs, extra)
     zero = (F.col("dx") == 0) & (F.col("dy") == 0) & (F.col("dt") == 0)
-    out = e.select((F.col("x") + F.col("dx")).alias("x"),
+    out = e.select(*extra, (F.col("x") + F.col("dx")).alias("x"),
                    (F.col("y") + F.col("dy")).alias("y"),
                    (F.col("t") + F.col("dt")).alias("t"),
                    F.col("v").alias("contrib"),
@@ -127,8 +134,8 @@ def _scatter(cube: DataFrame, grid: Grid | None) -> DataFrame:
     return out
 
 
-def _sum_received(parts: DataFrame) -> DataFrame:
-    return parts.groupBy(*CUBE_KEYS).agg(F.sum("contrib").cast("long").alias("local_sum"),
+def _sum_received(parts: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
+    return parts.groupBy(*extra, *CUBE_KEYS).agg(F.sum("contrib").cast("long").alias("local_sum"),
                                          F.sum("own").cast("long").alias("v"),
                                          F.max("occupied").alias("occupied"))
 
@@ -194,3 +201,22 @@ def gather_sum(cube: DataFrame, pairs: DataFrame) -> DataFrame:
                             F.col("t").alias("t2"), F.col("v").alias("v2"))
     joined = pairs.join(looked_up, ["x2", "y2", "t2"], "left")
     return joined.groupBy(*CUBE_KEYS).agg(F.sum(F.coalesce("v2", F.lit(0))).cast("long").alias("local_sum"))
+
+
+def dense_spatial_sums(cube: DataFrame, grid: Grid, group: str) -> DataFrame:
+    """``group, x, y, t, v, local_sum`` for every cell of every group's own
+    ``nx x ny`` grid, with 3 x 3 neighbourhoods inside each group.
+
+    Each group present in ``cube`` gets its own zero rows from a generator
+    (no join against the grid), then one aggregate adds the scatter to them.
+    """
+    n_space = grid.nx * grid.ny
+    zeros = (cube.select(group).distinct()
+             .select(group, F.explode(F.sequence(F.lit(0), F.lit(n_space - 1))).alias("id"))
+             .select(group, F.floor(F.col("id") / F.lit(grid.ny)).cast("long").alias("x"),
+                     F.pmod(F.col("id"), F.lit(grid.ny)).cast("long").alias("y"),
+                     F.lit(0).cast("long").alias("t"),
+                     F.lit(0).cast("long").alias("contrib"), F.lit(0).cast("long").alias("own"),
+                     F.lit(0).alias("occupied")))
+    parts = _scatter(clip_to_grid(cube, grid), grid, SPATIAL_OFFSETS, [group]).unionByName(zeros)
+    return _sum_received(parts, [group]).select(group, *CUBE_KEYS, "v", "local_sum")
