@@ -46,19 +46,16 @@ def z_standard(local_sum: Column, w: Column, mean: Column, sd: Column, n: int) -
 def getis_ord_standard(cube: DataFrame, grid: Grid = STANDARD_GRID) -> DataFrame:
     """``x, y, t, v, local_sum, w, z`` for every cell of ``grid``.
 
-    The cube (small, bounded by the grid) is read twice: once by a scalar
-    subquery for its sums, once by the scatter aggregate. Callers that built
-    it from a large scan should materialize it first.
+    The moments are one small aggregate of the cube, fetched as one row and
+    used as literals; the cube is then read once more by the scatter.
+    Callers that built the cube from a large scan should materialize it.
     """
     cube = clip_to_grid(cube, grid)
-    sums = mo.cube_sums(cube)
-    mean, sd = mo.standard_mean_sd(sums.getField("total"), sums.getField("total_sq_wide"),
-                                   grid.n_cells)
+    mom = mo.standard_moments(cube, grid)
     dense = nb.dense_neighborhood_sums(cube, grid)
     w = nb.standard_size(F.col("x"), F.col("y"), F.col("t"), grid)
-    return (dense.withColumn("w", w)
-            .withColumn("z", z_standard(F.col("local_sum"), F.col("w"), mean, sd, grid.n_cells))
-            .select(*CUBE_KEYS, "v", "local_sum", "w", "z"))
+    z = z_standard(F.col("local_sum"), F.col("w"), F.lit(mom.mean), F.lit(mom.sd), grid.n_cells)
+    return dense.withColumn("w", w).select(*CUBE_KEYS, "v", "local_sum", "w", z.alias("z"))
 
 
 def z_fitted(local_sum: Column, w: Column, cells: Column, m: Column, s: Column) -> Column:
@@ -71,14 +68,14 @@ def z_fitted(local_sum: Column, w: Column, cells: Column, m: Column, s: Column)
 
 def getis_ord_fitted(cube: DataFrame, grid: FittedGrid) -> DataFrame:
     """``x, y, t, v, local_sum, w, z`` for every occupied cell of a fitted grid."""
-    sums = mo.cube_sums(cube)
-    cells = sums.getField("cells")
-    m, _, s = mo.fitted_moments(cells, sums.getField("total"), sums.getField("total_sq_wide"))
-    sums_df = nb.neighborhood_sum_fitted(cube, grid.xc, grid.ny, grid.nt)
+    mom = mo.fitted_moments_values(cube)
+    sums = nb.neighborhood_sum_fitted(cube, grid.xc, grid.ny, grid.nt)
     w = nb.fitted_size(F.col("x"), F.col("y"), F.col("t"), grid.xc, grid.ny, grid.nt)
-    return (sums_df.withColumn("w", w)
-            .withColumn("z", z_fitted(F.col("local_sum"), F.col("w"), cells, m, s))
-            .select(*CUBE_KEYS, "v", "local_sum", "w", "z"))
+    if mom is None:
+        z = F.lit(None).cast("double")
+    else:
+        z = z_fitted(F.col("local_sum"), F.col("w"), F.lit(mom.cells), F.lit(mom.mean), F.lit(mom.sd))
+    return sums.withColumn("w", w).select(*CUBE_KEYS, "v", "local_sum", "w", z.alias("z"))
 
 
 def getis_ord_by_step(cube: DataFrame, grid: Grid, group: str) -> DataFrame:

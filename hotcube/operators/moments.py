@@ -12,6 +12,8 @@ billions of points squares past the range of a long.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -28,10 +30,35 @@ def _sums(cube: DataFrame) -> list[Column]:
             F.coalesce(F.sum(v.cast(WIDE) * v.cast(WIDE)), F.lit(0).cast(WIDE)).alias("total_sq_wide")]
 
 
-def cube_sums(cube: DataFrame) -> Column:
-    """``struct<cells, total, total_sq_wide>`` of the cube as a scalar
-    subquery: one small aggregate, then used like a literal."""
-    return cube.select(F.struct(*_sums(cube))).scalar()
+def cube_sums(cube: DataFrame) -> DataFrame:
+    """One row ``cells, total, total_sq_wide`` of the cube."""
+    return cube.agg(*_sums(cube))
+
+
+@dataclass(frozen=True)
+class Moments:
+    """Global moments as plain numbers, computed by Spark and fetched once
+    (one row) so that scores use them as literals."""
+
+    cells: int
+    total: int
+    total_sq: int
+    mean: float | None
+    sd: float | None
+
+
+def standard_moments(cube: DataFrame, grid: Grid = STANDARD_GRID) -> Moments:
+    """Moments over all ``grid`` cells (the cube clipped to the grid)."""
+    row = global_moments_standard(cube, grid).first()
+    return Moments(grid.n_cells, row["total"], row["total_sq"], row["mean"], row["sd"])
+
+
+def fitted_moments_values(cube: DataFrame) -> Moments | None:
+    """The fitted job's moments: ``mean`` is ``m`` (truncated) and ``sd`` is ``s``."""
+    row = global_moments_fitted(cube).first()
+    if row is None:
+        return None
+    return Moments(row["n"], row["total"], row["total_sq"], row["m"], row["s"])
 
 
 def standard_mean_sd(total: Column, total_sq: Column, n: int) -> tuple[Column, Column]:

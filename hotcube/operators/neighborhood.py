@@ -176,19 +176,26 @@ def neighborhood_sum_fitted(cube: DataFrame, xc: int, ny: int, nt: int = 31) ->
     return sums.where(F.col("occupied") == 1).select(*CUBE_KEYS, "v", "local_sum")
 
 
+# Largest grid whose neighbourhood sums are broadcast to the dense grid: the
+# sums hold at most one row per grid cell, about 40 bytes each.
+BROADCAST_MAX_CELLS = 250_000
+
+
 def dense_neighborhood_sums(cube: DataFrame, grid: Grid = STANDARD_GRID) -> DataFrame:
     """``x, y, t, v, local_sum`` for **every** cell of ``grid``.
 
-    The scatter rows and one zero row per grid cell go through the same
-    aggregate, so empty cells with empty neighbourhoods appear with 0 and
-    the dense grid is never joined.
+    The scatter sums (at most one row per grid cell) are looked up from the
+    generated grid, empty neighbourhoods as 0. When the grid is small enough
+    the sums are broadcast, a bound that holds whatever the input size;
+    otherwise adaptive execution picks the join from their measured size.
     """
     spark = cube.sparkSession
-    zeros = dense_cells(spark, grid).select(
-        *CUBE_KEYS, F.lit(0).cast("long").alias("contrib"), F.lit(0).cast("long").alias("own"),
-        F.lit(0).alias("occupied"))
-    parts = _scatter(clip_to_grid(cube, grid), grid).unionByName(zeros)
-    return _sum_received(parts).select(*CUBE_KEYS, "v", "local_sum")
+    sums = _sum_received(_scatter(clip_to_grid(cube, grid), grid)).select(*CUBE_KEYS, "v", "local_sum")
+    if grid.n_cells <= BROADCAST_MAX_CELLS:
+        sums = F.broadcast(sums)
+    dense = dense_cells(spark, grid).join(sums, CUBE_KEYS, "left")
+    return dense.select(*CUBE_KEYS, F.coalesce("v", F.lit(0)).cast("long").alias("v"),
+                        F.coalesce("local_sum", F.lit(0)).cast("long").alias("local_sum"))
 
 
 def gather_sum(cube: DataFrame, pairs: DataFrame) -> DataFrame:
