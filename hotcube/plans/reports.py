@@ -23,9 +23,23 @@ from hotcube.sources import lines as ln
 from hotcube.sources import sinks
 
 
+def raw_lines(spark: SparkSession, input_path: str, lines_format: str = "text"
+              ) -> tuple[DataFrame, str | None]:
+    """The lines under ``input_path`` and, for text files, their header.
+
+    Text files are read once, without line numbers; the header is the first
+    line of the first file, read on its own. A lines table carries its own
+    numbering, and its header is found by a scalar subquery (``None`` here).
+    """
+    if lines_format == "text":
+        return ln.read_text_lines(spark, input_path), ln.text_header(spark, input_path)
+    return ln.read_lines(spark, input_path, lines_format), None
+
+
 def lines_points(spark: SparkSession, input_path: str, lines_format: str = "text") -> DataFrame:
     """Pickup points ``ts, lon, lat`` of the parseable lines under ``input_path``."""
-    return ln.drop_malformed(ln.read_lines(spark, input_path, lines_format)).select("ts", "lon", "lat")
+    lines, header = raw_lines(spark, input_path, lines_format)
+    return ln.drop_malformed(lines, header).select("ts", "lon", "lat")
 
 
 def hotspot_report(spark: SparkSession, input_path: str, output_path: str,
@@ -93,15 +107,16 @@ def densest_neighborhoods_job(spark: SparkSession, input_path: str, output_path:
     return ranked
 
 
-def peak_activity(lines: DataFrame) -> DataFrame:
+def peak_activity(lines: DataFrame, header: str | None = None) -> DataFrame:
     """The busiest 0.01-degree cell and day, from coordinates cut as text.
 
     Coordinates are cut to ``-73.99`` / ``40.7501`` widths, kept strictly
     inside the envelope, scaled to thousandths of a degree truncating toward
     zero and shifted to the envelope corner; ten thousandths make a cell.
-    Result: one row ``x, y, t, v``; none without points.
+    Result: one row ``x, y, t, v``; none without points. ``header`` defaults
+    to the first line of ``lines``.
     """
-    pts = filter_envelope(ln.truncated_points(lines), OPEN_ENVELOPE)
+    pts = filter_envelope(ln.truncated_points(lines, header=header), OPEN_ENVELOPE)
     fx = binning.to_fixed_point(F.col("lon")) + F.lit(74250)
     fy = binning.to_fixed_point(F.col("lat")) - F.lit(40500)
     cells = pts.select(binning.int_div(fx, 10).alias("x"), binning.int_div(fy, 10).alias("y"),
@@ -113,10 +128,13 @@ def row_counts(lines: DataFrame) -> DataFrame:
     """Lines surviving each cleaning stage, counted in one pass:
     ``lines, data_lines, parsed, kept_closed, kept_open, kept_wide``."""
     header = ln.first_line(lines)
-    is_data = ~F.col("value").eqNullSafe(header)
     ok, _, lon, lat = ln.point_fields(F.col("value"))
-    parsed = is_data & ok
-    return lines.agg(
+    checked = ln.evaluate_once(lines, [], is_data=~F.col("value").eqNullSafe(header),
+                               ok=ok, lon=lon, lat=lat)
+    is_data = F.col("is_data")
+    parsed = is_data & F.col("ok")
+    lon, lat = F.col("lon"), F.col("lat")
+    return checked.agg(
         F.count(F.lit(1)).cast("long").alias("lines"),
         F.count_if(is_data).cast("long").alias("data_lines"),
         F.count_if(parsed).cast("long").alias("parsed"),
@@ -129,3 +147,9 @@ def cell_labels_text(ranked: DataFrame) -> DataFrame:
     """``rank, value`` console lines ``((lat_cell,lon_cell,t),z)`` of a ranked result."""
     return sinks.console_lines(ranked).orderBy("rank")
 
+
+
+def peak_activity_job(spark: SparkSession, input_path: str, lines_format: str = "text") -> DataFrame:
+    """:func:`peak_activity` of the lines under ``input_path``."""
+    lines, header = raw_lines(spark, input_path, lines_format)
+    return peak_activity(lines, header)
