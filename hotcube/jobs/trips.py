@@ -147,6 +147,10 @@ def significant_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
     return hs.significant_cells(hs.hotspot_map(pickups(spark, tables_dir)))
 
 
+def hotspot_persistence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return hs.hotspot_persistence(significant_cells(spark, tables_dir))
+
+
 def hotspot_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
     significant = materialize(significant_cells(spark, tables_dir))
     return cu.hotspot_clusters(significant)

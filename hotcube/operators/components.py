@@ -7,8 +7,9 @@ node in O(log^2 n) rounds. Each step is one aggregate and one join over the
 edge list; nothing is collected, and no group has to fit in one task beyond
 the neighbour minimum, which is a combinable aggregate.
 
-The edge list is written to the checkpoint folder after every round, so the
-lineage stays one round long however many rounds the graph needs.
+The edge list is written to the checkpoint folder after every round (one
+large-star and one small-star step), so the lineage stays one round long
+however many rounds the graph needs.
 """
 
 from __future__ import annotations
@@ -43,8 +44,13 @@ def _small_star(edges: DataFrame) -> DataFrame:
 
 
 def _same(a: DataFrame, b: DataFrame) -> bool:
-    """Exact set equality of two de-duplicated edge lists."""
-    return a.count() == b.count() and a.exceptAll(b).isEmpty()
+    """Exact set equality of two de-duplicated edge lists, in one job: an
+    outer join on the edge finds any edge present on one side only."""
+    left = a.withColumn("in_a", F.lit(True))
+    right = b.withColumn("in_b", F.lit(True))
+    diff = left.join(right, ["src", "dst"], "full_outer").where(
+        F.col("in_a").isNull() | F.col("in_b").isNull())
+    return diff.isEmpty()
 
 
 def connected_components(nodes: DataFrame, pairs: DataFrame, max_rounds: int = 200) -> DataFrame:
@@ -55,7 +61,7 @@ def connected_components(nodes: DataFrame, pairs: DataFrame, max_rounds: int = 2
     """
     edges = materialize(_both_ways(pairs))
     for _ in range(max_rounds):
-        after = materialize(_small_star(materialize(_large_star(edges))))
+        after = materialize(_small_star(_large_star(edges)))
         if _same(after, edges):
             break
         edges = after

@@ -17,7 +17,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -101,6 +101,26 @@ def significant_cells(scored_map: DataFrame, level: float = SIGNIFICANT_Z) -> Da
             .select("x", "y", "t", "lat_cell", "lon_cell", "z"))
 
 
+def hotspot_persistence(significant: DataFrame) -> DataFrame:
+    """How persistently each space cell is hot: ``x, y, lat_cell, lon_cell,
+    hot_days, longest_run, first_hot_day`` for every cell that is a
+    significant hot spot on at least one step.
+
+    Consecutive hot steps are found by gaps and islands: within a cell,
+    ``t`` minus the step's rank is constant along a run. The window holds
+    one space cell's hot steps, at most ``nt`` rows, however large the input.
+    """
+    order = Window.partitionBy("x", "y").orderBy("t")
+    runs = (significant.select("x", "y", "lat_cell", "lon_cell", "t")
+            .withColumn("island", F.col("t") - F.row_number().over(order))
+            .groupBy("x", "y", "lat_cell", "lon_cell", "island")
+            .agg(F.count(F.lit(1)).cast("long").alias("length"), F.min("t").alias("start")))
+    return runs.groupBy("x", "y", "lat_cell", "lon_cell").agg(
+        F.sum("length").cast("long").alias("hot_days"),
+        F.max("length").cast("long").alias("longest_run"),
+        F.min("start").cast("long").alias("first_hot_day"))
+
+
 # --- the fitted-grid profile -------------------------------------------------
 
 def fitted_cells(points: DataFrame, grid: ft.FittedGrid) -> DataFrame:
