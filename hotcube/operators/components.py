@@ -27,18 +27,25 @@ def _both_ways(pairs: DataFrame) -> DataFrame:
     return fwd.unionByName(rev).where(F.col("src") != F.col("dst")).distinct()
 
 
-def _large_star(edges: DataFrame) -> DataFrame:
+def _per_node(mins: DataFrame, small: bool) -> DataFrame:
+    """One row per node. Star centres gather many edges, so joining edges to
+    this table on the node would pile a large component into one task; when
+    the node count is known to be small the table is broadcast instead."""
+    return F.broadcast(mins) if small else mins
+
+
+def _large_star(edges: DataFrame, small: bool) -> DataFrame:
     """Link every neighbour larger than a node to the node's neighbourhood minimum."""
     mins = edges.groupBy("src").agg(F.least(F.min("dst"), F.col("src")).alias("m"))
-    out = edges.where(F.col("dst") > F.col("src")).join(mins, "src")
+    out = edges.where(F.col("dst") > F.col("src")).join(_per_node(mins, small), "src")
     return _both_ways(out.select(F.col("dst").alias("a"), F.col("m").alias("b")))
 
 
-def _small_star(edges: DataFrame) -> DataFrame:
+def _small_star(edges: DataFrame, small: bool) -> DataFrame:
     """Link every smaller neighbour of a node, and the node, to their minimum."""
     lower = edges.where(F.col("dst") < F.col("src"))
     mins = lower.groupBy("src").agg(F.min("dst").alias("m"))
-    to_min = lower.join(mins, "src").select(F.col("dst").alias("a"), F.col("m").alias("b"))
+    to_min = lower.join(_per_node(mins, small), "src").select(F.col("dst").alias("a"), F.col("m").alias("b"))
     self_to_min = mins.select(F.col("src").alias("a"), F.col("m").alias("b"))
     return _both_ways(to_min.unionByName(self_to_min))
 
@@ -53,15 +60,23 @@ def _same(a: DataFrame, b: DataFrame) -> bool:
     return diff.isEmpty()
 
 
+# Per-node tables of at most this many rows (about 16 bytes each) are broadcast.
+BROADCAST_MAX_NODES = 2_000_000
+
+
 def connected_components(nodes: DataFrame, pairs: DataFrame, max_rounds: int = 200) -> DataFrame:
     """``id, component``: each node with the smallest id of its component.
 
     ``nodes`` has a long ``id``; ``pairs`` has ``a, b`` (undirected edges
-    between node ids). Isolated nodes form their own component.
+    between node ids). Isolated nodes form their own component. The nodes
+    are counted once: below :data:`BROADCAST_MAX_NODES` the per-node minima
+    are broadcast; above it the joins are shuffled and adaptive execution
+    splits skewed partitions.
     """
+    small = nodes.count() <= BROADCAST_MAX_NODES
     edges = materialize(_both_ways(pairs))
     for _ in range(max_rounds):
-        after = materialize(_small_star(_large_star(edges)))
+        after = materialize(_small_star(_large_star(edges, small), small))
         if _same(after, edges):
             break
         edges = after

@@ -13,12 +13,11 @@ def cube_from_tallies(tallies: DataFrame) -> DataFrame:
     """One row ``x, y, t, v`` per cell, summing the counts of distinct splits.
 
     A retried split emits its rows twice; exact repeat rows count once. The
-    tallies are hash-partitioned on the cell once: that partitioning serves
-    both the de-duplication (whose keys include the cell) and the sum, so the
-    merge costs a single shuffle. A hot cell holds at most one row per split
-    emission, so no task sees more than a few rows per split.
+    merge is two aggregates. The first removes repeats and is keyed by split
+    and cell, so one hot cell (listed by every split) is spread over all
+    tasks by its split ids. The second sums per cell and is combined before
+    its shuffle, so each task sends at most one row per cell. No task ever
+    receives a hot cell's raw rows.
     """
-    t = tallies.select("split_id", *CUBE_KEYS, "v").repartition(*CUBE_KEYS)
-    return (t.distinct()
-            .groupBy(*CUBE_KEYS)
-            .agg(F.sum("v").cast("long").alias("v")))
+    distinct_rows = tallies.select("split_id", *CUBE_KEYS, "v").distinct()
+    return distinct_rows.groupBy(*CUBE_KEYS).agg(F.sum("v").cast("long").alias("v"))

@@ -46,12 +46,16 @@ def test_top_k_is_a_bounded_sort(spark, sf001):
     assert "Sort [" not in text.split("TakeOrderedAndProject")[1]
 
 
-def test_tally_merge_shuffles_once(spark, sf001):
+def test_tally_merge_spreads_a_hot_cell(spark, sf001):
+    """The raw tallies are shuffled on split and cell, never on the cell
+    alone; only per-task partial sums are shuffled on the cell."""
     df = jt.cube(spark, sf001)
     df.collect()
-    text = df._jdf.queryExecution().executedPlan().toString()
-    final = text.split("== Initial Plan ==")[0]
-    assert final.count("Exchange hashpartitioning") == 1, text
+    final = df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    exchanges = [line for line in final.splitlines() if "Exchange hashpartitioning" in line]
+    assert len(exchanges) == 2, final
+    assert any("split_id" in e for e in exchanges), final
+    assert "partial_sum" in final
 
 
 def test_envelope_filter_keeps_every_column(spark, sf001):
