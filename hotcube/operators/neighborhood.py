@@ -38,11 +38,13 @@ SPATIAL_OFFSETS = [o for o in OFFSETS if o[2] == 0]
 
 
 def offsets(offs: Sequence[tuple[int, int, int]] = tuple(OFFSETS)) -> Column:
-    """Offsets as a literal array of ``struct<dx, dy, dt>`` (all 27 by default)."""
-    return F.array(*[F.struct(F.lit(dx).cast("long").alias("dx"),
-                              F.lit(dy).cast("long").alias("dy"),
-                              F.lit(dt).cast("long").alias("dt"))
-                     for dx, dy, dt in offs])
+    """Offsets as a literal array of ``struct<dx, dy, dt>`` (all 27 by default).
+
+    Written as one SQL literal so the array is built in a single call
+    rather than one call per element.
+    """
+    items = ", ".join(f"named_struct('dx', {dx}L, 'dy', {dy}L, 'dt', {dt}L)" for dx, dy, dt in offs)
+    return F.expr(f"array({items})")
 
 
 def _axis_width(i: Column, n: int | Column) -> Column:

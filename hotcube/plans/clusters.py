@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from hotcube.functions import labels
 from hotcube.grid import STANDARD_GRID, Grid
 from hotcube.operators.components import connected_components
-from hotcube.operators.neighborhood import OFFSETS
+from hotcube.operators.neighborhood import OFFSETS, offsets
 
 # Half of the 26 neighbour offsets: each adjacent pair is found once.
 FORWARD_OFFSETS = [o for o in OFFSETS if o > (0, 0, 0)]
@@ -21,9 +21,7 @@ def adjacent_pairs(cells: DataFrame, grid: Grid = STANDARD_GRID) -> DataFrame:
     Each cell looks at 13 forward neighbours and an equi-join on the cell
     code keeps those present; no pair of non-adjacent cells is formed.
     """
-    fwd = F.array(*[F.struct(F.lit(dx).alias("dx"), F.lit(dy).alias("dy"), F.lit(dt).alias("dt"))
-                    for dx, dy, dt in FORWARD_OFFSETS])
-    e = cells.select("x", "y", "t", F.inline(fwd))
+    e = cells.select("x", "y", "t", F.inline(offsets(FORWARD_OFFSETS)))
     x2, y2, t2 = F.col("x") + F.col("dx"), F.col("y") + F.col("dy"), F.col("t") + F.col("dt")
     cand = e.where(x2.between(0, grid.nx - 1) & y2.between(0, grid.ny - 1)
                    & t2.between(0, grid.nt - 1)).select(
