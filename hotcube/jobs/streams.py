@@ -17,18 +17,23 @@ TRIPS_FILE = "yellow_trips.parquet"
 
 
 def cell_counts_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream the trips into the count cube; late rows count. Returns the cube."""
     run = scratch_path(spark, "cell-counts-stream")
     st.cell_counts_stream(spark, tables_dir, f"{run}/changes", f"{run}/state", file_glob=TRIPS_FILE)
     return st.read_cell_counts(spark, f"{run}/changes")
 
 
 def hotspots_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream the trips, re-ranking the top 50 after each micro-batch. Returns
+    the latest ranking."""
     run = scratch_path(spark, "hotspots-stream")
     st.hotspots_stream(spark, tables_dir, f"{run}/rankings", f"{run}/state", file_glob=TRIPS_FILE)
     return st.read_latest(spark, f"{run}/rankings")
 
 
 def daily_hotspots_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream the trips and emit each day's top 50 once a one-day watermark
+    closes it. Returns every day emitted."""
     run = scratch_path(spark, "daily-hotspots-stream")
     st.daily_hotspots_stream(spark, tables_dir, f"{run}/days", f"{run}/state", file_glob=TRIPS_FILE)
     return st.read_appended(spark, f"{run}/days")

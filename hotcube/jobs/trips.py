@@ -30,6 +30,7 @@ START_DATE = "2029-01-01"
 
 
 def trips(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The folder's typed trip table."""
     return spark.read.parquet(f"{tables_dir}/yellow_trips.parquet")
 
 
@@ -39,46 +40,55 @@ def pickups(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def kept_pickups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pickup points inside the study envelope."""
     return filter_envelope(pickups(spark, tables_dir), STUDY_ENVELOPE)
 
 
 # --- envelope filters and per-row columns ------------------------------------
 
 def filter_envelope_closed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trips whose pickup lies in the study envelope, edges included; every column kept."""
     return filter_envelope(trips(spark, tables_dir), STUDY_ENVELOPE, "pickup_longitude", "pickup_latitude")
 
 
 def filter_envelope_open(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trips whose pickup lies strictly inside the study envelope, edges excluded."""
     return filter_envelope(trips(spark, tables_dir), OPEN_ENVELOPE, "pickup_longitude", "pickup_latitude")
 
 
 def filter_envelope_wide(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trips whose pickup lies in the wide summary envelope (east edge -73.20)."""
     return filter_envelope(trips(spark, tables_dir), WIDE_ENVELOPE, "pickup_longitude", "pickup_latitude")
 
 
 def time_step_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each trip's pickup time and day step (day of month - 1; months fold onto 31 days)."""
     ts = F.col("tpep_pickup_datetime")
     return trips(spark, tables_dir).select(ts, timesteps.day_of_month_step(ts).alias("t"))
 
 
 def time_step_from_start(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each trip's days since 1 January 2029; trips outside the month are dropped."""
     ts = F.col("tpep_pickup_datetime")
     stepped = trips(spark, tables_dir).select(ts, timesteps.days_from_start(ts, START_DATE).alias("t"))
     return stepped.where(F.col("t").between(0, STANDARD_GRID.nt - 1))
 
 
 def to_fixed_point(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pickup coordinates in thousandths of a degree, truncated toward zero."""
     lon, lat = F.col("pickup_longitude"), F.col("pickup_latitude")
     return trips(spark, tables_dir).select(lon, lat, binning.to_fixed_point(lon).alias("lon_fp"),
                                            binning.to_fixed_point(lat).alias("lat_fp"))
 
 
 def trip_extent(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Count and bounding box of the pickups kept by the study envelope."""
     return ft.extent(kept_pickups(spark, tables_dir)).select(
         "points", "min_lon", "max_lon", "min_lat", "max_lat")
 
 
 def translate_origin(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Kept pickups shifted so that their south-west extreme is the origin."""
     return ft.translate_to_extent(kept_pickups(spark, tables_dir)).select("lon", "lat", "dx", "dy")
 
 
@@ -90,49 +100,60 @@ def _assigned(spark: SparkSession, tables_dir: str, rule: str) -> DataFrame:
 
 
 def assign_cells_standard(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Kept pickups with their standard cell (exact rule: grid lines go up) and day."""
     return _assigned(spark, tables_dir, "exact")
 
 
 def assign_cells_floor(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Kept pickups binned by floating-point division and floor, uncapped."""
     return _assigned(spark, tables_dir, "floor")
 
 
 def count_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The standard count cube: kept pickups per cell and day, empty cells absent."""
     return hs.standard_cube(pickups(spark, tables_dir))
 
 
 def cell_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Occupied standard space cells with their row-major id x * 40 + y."""
     return cl.cell_ids(hs.standard_cells(pickups(spark, tables_dir)), STANDARD_GRID)
 
 
 def busiest_cell(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The standard cell and day with the most kept pickups."""
     return busiest(hs.standard_cube(pickups(spark, tables_dir)))
 
 
 def approx_occupied_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """HyperLogLog estimate of the number of occupied standard cells."""
     return cu.approx_occupied_cells(hs.standard_cells(pickups(spark, tables_dir)))
 
 
 # --- standard Gi* ------------------------------------------------------------
 
 def hotspots_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 50 hottest pickup cells by standard Gi* over all 68,200 grid cells."""
     return hs.hotspots(pickups(spark, tables_dir))
 
 
 def hotspots_dropoff(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 50 hottest cells by standard Gi* of dropoffs; rows without a dropoff are ignored."""
     points = trip_points(trips(spark, tables_dir), DROPOFF).where(F.col("ts").isNotNull())
     return hs.hotspots(points)
 
 
 def hotspots_by_start_date(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Standard Gi* top 50 with days counted from 1 January 2029, other months dropped."""
     return hs.hotspots(pickups(spark, tables_dir), step="start", start=START_DATE)
 
 
 def hotspots_fine_grid(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Standard Gi* top 50 on 0.001-degree cells (550 x 400 x 31 grid)."""
     return hs.hotspots(pickups(spark, tables_dir), grid=FINE_GRID)
 
 
 def hotspots_hourly(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Standard Gi* top 50 with one-hour steps (55 x 40 x 744 grid)."""
     return hs.hotspots(pickups(spark, tables_dir), grid=HOURLY_GRID, step="hour")
 
 
@@ -144,19 +165,23 @@ def hotspot_map(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def significant_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Standard grid cells whose Gi* z-score reaches 1.96."""
     return hs.significant_cells(hs.hotspot_map(pickups(spark, tables_dir)))
 
 
 def hotspot_persistence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per space cell: days as a significant hot spot, longest run of hot days, first hot day."""
     return hs.hotspot_persistence(significant_cells(spark, tables_dir))
 
 
 def hotspot_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Significant cells grouped into connected space-time clusters, with id and size."""
     significant = materialize(significant_cells(spark, tables_dir))
     return cu.hotspot_clusters(significant)
 
 
 def write_hotspots_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The flagship ranking written as one headerless CSV file and read back with line numbers."""
     path = scratch_path(spark, "hotspots-csv")
     sinks.write_hotspots(hotspots_trips(spark, tables_dir), path)
     return sinks.read_hotspots(spark, path)
@@ -165,10 +190,12 @@ def write_hotspots_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
 # --- the fitted-grid profile -------------------------------------------------
 
 def fit_grid(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The grid fitted to the kept pickups: origin at their minimum, one padding column and row."""
     return ft.fit_grid_table(kept_pickups(spark, tables_dir))
 
 
 def fit_grid_envelope(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The kept pickups' extent snapped outward to whole hundredths of a degree."""
     return ft.fit_grid_envelope(kept_pickups(spark, tables_dir))
 
 
@@ -182,6 +209,7 @@ def _no_rows(spark: SparkSession, ddl: str) -> DataFrame:
 
 
 def first_cell_compat(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Kept pickups in the first closed cell of the fitted grid, with the cell id."""
     kept, grid = _fitted(spark, tables_dir)
     if grid is None:
         return _no_rows(spark, "tpep_pickup_datetime timestamp_ntz, lon double, lat double, "
@@ -191,6 +219,7 @@ def first_cell_compat(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def all_cells_compat(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every closed fitted-grid cell holding each kept pickup (1, 2 or 4 per point)."""
     kept, grid = _fitted(spark, tables_dir)
     if grid is None:
         return _no_rows(spark, "lon double, lat double, x bigint, y bigint, cell_id bigint")
@@ -206,11 +235,13 @@ CUBE_DDL = "x bigint, y bigint, t bigint, v bigint"
 
 
 def count_cells_compat(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The count cube on the fitted grid with first-closed-cell binning."""
     cube, _ = hs.fitted_cube(pickups(spark, tables_dir))
     return cube if cube is not None else _no_rows(spark, CUBE_DDL)
 
 
 def neighbors_compat(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each fitted-grid cube cell, the neighbour offsets its edge rules keep."""
     cube, grid = _fitted_cube(spark, tables_dir)
     if cube is None:
         return _no_rows(spark, "x bigint, y bigint, t bigint, x2 bigint, y2 bigint, t2 bigint")
@@ -218,6 +249,7 @@ def neighbors_compat(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def neighbor_count_compat(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Neighbourhood size of each fitted-grid cube cell under its edge rules."""
     cube, grid = _fitted_cube(spark, tables_dir)
     if cube is None:
         return _no_rows(spark, "x bigint, y bigint, t bigint, w bigint")
@@ -225,6 +257,7 @@ def neighbor_count_compat(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def neighborhood_sum_compat(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Counts summed over each fitted-grid cube cell's neighbourhood."""
     cube, grid = _fitted_cube(spark, tables_dir)
     if cube is None:
         return _no_rows(spark, "x bigint, y bigint, t bigint, v bigint, local_sum bigint")
@@ -232,6 +265,7 @@ def neighborhood_sum_compat(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def global_moments_compat(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The fitted profile's moments: occupied cells, truncating divisions."""
     cube, _ = _fitted_cube(spark, tables_dir)
     if cube is None:
         return _no_rows(spark, "n bigint, total bigint, total_sq bigint, m bigint, "
@@ -240,6 +274,7 @@ def global_moments_compat(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def getis_ord_compat(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The fitted profile's Gi* z-score of every occupied cell."""
     cube, grid = _fitted_cube(spark, tables_dir)
     if cube is None:
         return _no_rows(spark, "x bigint, y bigint, t bigint, v bigint, local_sum bigint, "
@@ -259,6 +294,7 @@ def label_cells_compat(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def hotspots_trips_compat(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The fitted profile's top 50 with its mixed-axis labels."""
     return hs.hotspots_fitted(pickups(spark, tables_dir))
 
 

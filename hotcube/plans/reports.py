@@ -143,12 +143,6 @@ def row_counts(lines: DataFrame) -> DataFrame:
         F.count_if(parsed & inside(lon, lat, WIDE_ENVELOPE)).cast("long").alias("kept_wide"))
 
 
-def cell_labels_text(ranked: DataFrame) -> DataFrame:
-    """``rank, value`` console lines ``((lat_cell,lon_cell,t),z)`` of a ranked result."""
-    return sinks.console_lines(ranked).orderBy("rank")
-
-
-
 def peak_activity_job(spark: SparkSession, input_path: str, lines_format: str = "text") -> DataFrame:
     """:func:`peak_activity` of the lines under ``input_path``."""
     lines, header = raw_lines(spark, input_path, lines_format)
