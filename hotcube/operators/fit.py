@@ -91,11 +91,10 @@ def translate_origin(points: DataFrame, x0: float | Column, y0: float | Column)
 def translate_to_extent(points: DataFrame) -> DataFrame:
     """Shift points so their south-west extreme is the origin.
 
-    The minimum comes in as a scalar subquery, so the plan stays lazy and
-    the extreme is computed once.
+    The minimum is one aggregate of two columns, fetched as one row.
     """
-    mins = points.select(F.struct(F.min("lon").alias("x0"), F.min("lat").alias("y0"))).scalar()
-    return translate_origin(points, mins.getField("x0"), mins.getField("y0"))
+    x0, y0 = points.agg(F.min("lon"), F.min("lat")).first()
+    return translate_origin(points, F.lit(x0).cast("double"), F.lit(y0).cast("double"))
 
 
 def first_cells(points: DataFrame, grid: FittedGrid) -> DataFrame:

@@ -67,13 +67,14 @@ def cube_summary(points: DataFrame) -> DataFrame:
     """Real-valued moments of the pickup cube on a grid fitted to the wide
     envelope: ``n, total, total_sq, mean, sd`` over occupied cells.
 
-    The origin is the kept points' minimum, brought in as a scalar subquery;
-    points take their first closed cell, and the day of month is the time key.
+    The origin is the kept points' minimum: one aggregate of two columns,
+    fetched as one row, so the binning pass reads it as literals. Points take
+    their first closed cell, and the day of month is the time key.
     """
     kept = filter_envelope(points, WIDE_ENVELOPE)
-    mins = kept.select(F.struct(F.min("lon").alias("x0"), F.min("lat").alias("y0"))).scalar()
-    cells = kept.select(binning.first_closed_index(F.col("lon"), mins.getField("x0")).alias("x"),
-                        binning.first_closed_index(F.col("lat"), mins.getField("y0")).alias("y"),
+    x0, y0 = kept.agg(F.min("lon"), F.min("lat")).first()
+    cells = kept.select(binning.first_closed_index(F.col("lon"), F.lit(x0).cast("double")).alias("x"),
+                        binning.first_closed_index(F.col("lat"), F.lit(y0).cast("double")).alias("y"),
                         F.dayofmonth("ts").cast("long").alias("t"))
     return mo.global_moments_real(count_by_cell(cells))
 
