@@ -5,8 +5,8 @@ floating point: ``(40.51 - 40.5) / 0.01`` is 0.99999999999986, not 1.
 
 * ``exact`` rounds every coordinate to an integer number of nanodegrees
   first, so a point on a grid line always goes to the upper cell.
-* ``floor`` divides in doubles and floors, as a plain MapReduce mapper does.
-* ``first_closed`` is the fitted-grid rule of the original Gi* job: cells
+* ``floor`` divides in doubles and floors, the plain floating-point rule.
+* ``first_closed`` is the rule of the fitted profile: cells
   are closed intervals and a point takes the lowest one that holds it.
 
 All of them are built-in expressions, so they run inside whole-stage codegen.
@@ -61,7 +61,7 @@ def first_closed_index(c: Column, origin: Column | float, scale: int = 100) -> C
     """Lowest closed cell ``[i, i + 1]`` holding ``u = (c - origin) * scale``.
 
     The subtraction happens before the multiplication, in doubles, so that
-    results match the fitted-grid job bit for bit: ``max(ceil(u) - 1, 0)``.
+    fitted-grid results are reproducible bit for bit: ``max(ceil(u) - 1, 0)``.
     """
     origin = origin if isinstance(origin, Column) else F.lit(float(origin))
     u = (c - origin) * F.lit(float(scale))

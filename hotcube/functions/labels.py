@@ -37,13 +37,14 @@ def standard_labels(x: Column, y: Column, grid: Grid) -> tuple[Column, Column]:
 
 
 def fitted_grid_labels(x: Column, y: Column, x0: Column, y0: Column) -> tuple[Column, Column]:
-    """``(lat_cell, lon_cell)`` as the original fitted-grid job writes them.
+    """``(lat_cell, lon_cell)`` of the fitted profile.
 
-    That job adds the longitude index to the latitude label and the latitude
-    index to the longitude label, shifted by one each way:
+    These labels add the longitude index to the latitude label and the
+    latitude index to the longitude label, shifted by one each way:
     ``lat_cell = trunc(y0 * 100) + x - 1``, ``lon_cell = trunc(x0 * 100) + y + 1``.
-    The labels only look right near the grid's diagonal; they are kept for
-    comparison with that job's output.
+    They only match the cell's corner near the grid's diagonal, and two
+    cells can share one; they are kept so fitted results can be compared
+    with outputs labelled this way.
     """
     lat = (y0 * F.lit(100.0)).cast("long") + x - F.lit(1)
     lon = (x0 * F.lit(100.0)).cast("long") + y + F.lit(1)

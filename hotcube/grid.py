@@ -23,9 +23,9 @@ class Envelope:
 
 # The study area: longitude -74.25 .. -73.70, latitude 40.50 .. 40.90.
 STUDY_ENVELOPE = Envelope(-74.25, 40.50, -73.70, 40.90, closed=True)
-# The same area with its edges excluded, as the notebook prototype filters.
+# The same area with its edges excluded.
 OPEN_ENVELOPE = Envelope(-74.25, 40.50, -73.70, 40.90, closed=False)
-# The summary job's wider area: its east edge is -73.20.
+# A wider area for cube summaries: its east edge is -73.20.
 WIDE_ENVELOPE = Envelope(-74.25, 40.50, -73.20, 40.90, closed=True)
 
 

@@ -283,7 +283,7 @@ def getis_ord_compat(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def label_cells_compat(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every cell of the fitted grid with the original job's labels."""
+    """Every cell of the fitted grid with the fitted profile's mixed-axis labels."""
     _, grid = _fitted(spark, tables_dir)
     if grid is None:
         return _no_rows(spark, "x bigint, y bigint, lat_cell bigint, lon_cell bigint")

@@ -1,5 +1,5 @@
 """Grids sized from the data: the extent of the points, the fitted grid of
-the original Gi* job, and an aligned grid snapped to whole cells.
+the fitted profile, and an aligned grid snapped to whole cells.
 
 The fitted grid has its origin at the points' minimum longitude and latitude
 and ``trunc(span * 100) + 1`` cells per axis, plus one padding column and row

@@ -13,10 +13,10 @@ Two profiles:
 
 * **standard** -- ``n`` is every cell of the grid, moments in doubles, every
   cell scored, neighbourhoods clipped at the grid's faces;
-* **fitted** -- the original job's variant on its fitted grid: ``n`` counts
+* **fitted** -- a variant on a grid fitted to the data: ``n`` counts
   occupied cells only, the mean, the mean square and the term under the
   root are truncating integer divisions, only occupied cells are scored, and
-  the neighbourhood follows that job's edge rules.
+  the neighbourhood follows the fitted edge rules.
 
 ``z`` is null wherever it is undefined (no spread, or ``n <= W``), so it
 never ranks.

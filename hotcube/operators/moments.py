@@ -3,7 +3,7 @@ population deviation, in three flavours.
 
 * **standard** -- over every cell of the grid, empty cells as 0, in doubles;
 * **fitted** -- over occupied cells only, with truncating integer division
-  for the mean and the mean square, as the original Gi* job computes them;
+  for the mean and the mean square;
 * **real** -- over occupied cells only, in doubles.
 
 Sums of squares are accumulated as ``decimal(38, 0)``: a hub cell holding

@@ -12,7 +12,7 @@ Two neighbourhood rules exist:
 
 * **standard** -- every cell within one step on each axis, clipped at the
   six faces of the grid;
-* **fitted** -- the edge rules of the original Gi* job on its fitted grid:
+* **fitted** -- edge rules on a grid fitted to the data:
   drop ``dx = -1`` when ``(x, y) = (0, 0)`` or when ``y > 0`` and
   ``x * ny + y < xc``; drop ``dy = -1`` when ``y = 0``; drop offsets that
   leave days 0..nt-1. Offsets that reach padding or leave the grid still

@@ -143,10 +143,10 @@ def fitted_cube(points: DataFrame, env: Envelope = STUDY_ENVELOPE
 
 
 def hotspots_fitted(points: DataFrame, env: Envelope = STUDY_ENVELOPE, k: int = TOP_K) -> DataFrame:
-    """The original job's answer: top ``k`` occupied cells by its Gi* variant.
+    """Top ``k`` occupied cells by the fitted profile's Gi* variant.
 
-    Result ``rank, x, y, lat_cell, lon_cell, t, z`` with that job's mixed-axis
-    labels (two cells can share a label).
+    Result ``rank, x, y, lat_cell, lon_cell, t, z`` with the profile's
+    mixed-axis labels (two cells can share a label).
     """
     spark = points.sparkSession
     cube, grid = fitted_cube(points, env)

@@ -56,7 +56,7 @@ def hotspot_report(spark: SparkSession, input_path: str, output_path: str,
 
 def hotspot_report_fitted(spark: SparkSession, input_path: str, output_path: str,
                           lines_format: str = "text", k: int = TOP_K) -> DataFrame:
-    """Raw lines to the original job's top ``k`` (fitted grid, its Gi*
+    """Raw lines to the fitted profile's top ``k`` (fitted grid, its Gi*
     variant and labels), written as a headerless CSV ``lat_cell,lon_cell,t,z``."""
     ranked = hotspots_fitted(lines_points(spark, input_path, lines_format), k=k)
     sinks.write_hotspots(ranked, output_path)
@@ -88,7 +88,7 @@ def densest_neighborhoods(points: DataFrame, k: int = TOP_K) -> DataFrame:
     """Grid cells ranked by the raw count of their 3 x 3 x 3 neighbourhood.
 
     Points are binned by floating-point floor division (a point on a grid
-    line can fall either side, as in a plain mapper) and kept only inside the
+    line can fall either side) and kept only inside the
     standard grid. Result ``rank, x, y, t, local_sum``.
     """
     cells = clip_to_grid(assign_cells(filter_envelope(points, STUDY_ENVELOPE), STANDARD_GRID, "floor"))
