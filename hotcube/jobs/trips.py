@@ -180,6 +180,11 @@ def hotspot_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cu.hotspot_clusters(significant)
 
 
+def hotspot_cluster_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per hot-spot cluster: size, days, space-time extent and peak cell."""
+    return cu.cluster_summary(hotspot_clusters(spark, tables_dir))
+
+
 def write_hotspots_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The flagship ranking written as one headerless CSV file and read back with line numbers."""
     path = scratch_path(spark, "hotspots-csv")

@@ -47,6 +47,30 @@ def hotspot_clusters(significant: DataFrame, grid: Grid = STANDARD_GRID) -> Data
             .select("x", "y", "t", "z", F.col("component").alias("cluster_id"), "cluster_size"))
 
 
+def cluster_summary(clusters: DataFrame, grid: Grid = STANDARD_GRID) -> DataFrame:
+    """One row per hot-spot cluster: ``cluster_id, cells, days, first_day,
+    last_day, west, east, south, north`` (label units) and the peak cell
+    ``peak_lat_cell, peak_lon_cell, peak_t, peak_z``.
+
+    A single aggregate keyed by cluster: partial aggregation keeps even a
+    cluster holding most cells to one small row per task before the shuffle.
+    """
+    lat, lon = labels.standard_labels(F.col("x"), F.col("y"), grid)
+    peak = F.max_by(F.struct(lat.alias("lat_cell"), lon.alias("lon_cell"), F.col("t"), F.col("z")),
+                    F.struct(F.col("z"), -F.col("x"), -F.col("y"), -F.col("t")))
+    summary = clusters.groupBy("cluster_id").agg(
+        F.count(F.lit(1)).cast("long").alias("cells"),
+        F.count_distinct("t").cast("long").alias("days"),
+        F.min("t").alias("first_day"), F.max("t").alias("last_day"),
+        F.min(lon).alias("west"), F.max(lon).alias("east"),
+        F.min(lat).alias("south"), F.max(lat).alias("north"),
+        peak.alias("peak"))
+    return summary.select("cluster_id", "cells", "days", "first_day", "last_day", "west", "east",
+                          "south", "north", F.col("peak.lat_cell").alias("peak_lat_cell"),
+                          F.col("peak.lon_cell").alias("peak_lon_cell"),
+                          F.col("peak.t").alias("peak_t"), F.col("peak.z").alias("peak_z"))
+
+
 def approx_occupied_cells(cells: DataFrame, grid: Grid = STANDARD_GRID, rsd: float = 0.01) -> DataFrame:
     """One row ``occupied_cells``: a HyperLogLog++ estimate of the distinct
     ``x, y, t`` among binned points, without an exact distinct count.

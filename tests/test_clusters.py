@@ -8,7 +8,7 @@ import random
 from hotcube.grid import STANDARD_GRID, Grid
 from hotcube.jobs import trips as jy
 from hotcube.operators.components import connected_components
-from hotcube.plans.clusters import hotspot_clusters
+from hotcube.plans.clusters import cluster_summary, hotspot_clusters
 
 
 def brute_force(cells, grid):
@@ -60,3 +60,21 @@ def test_clusters_on_real_scores(spark, sf001):
     got = {(r.x, r.y, r.t): (r.cluster_id, r.cluster_size)
            for r in jy.hotspot_clusters(spark, sf001).collect()}
     assert got == brute_force(cells, STANDARD_GRID)
+
+
+def test_cluster_summary_matches_the_cells(spark, sf001):
+    rows = jy.hotspot_clusters(spark, sf001).collect()
+    summary = {r.cluster_id: r for r in cluster_summary(spark.createDataFrame(rows)).collect()}
+    groups = {}
+    for r in rows:
+        groups.setdefault(r.cluster_id, []).append(r)
+    assert summary.keys() == groups.keys()
+    for cid, members in groups.items():
+        s = summary[cid]
+        assert s.cells == len(members) == members[0].cluster_size
+        assert s.days == len({m.t for m in members})
+        assert (s.first_day, s.last_day) == (min(m.t for m in members), max(m.t for m in members))
+        assert (s.west, s.east) == (min(m.x for m in members) - 7425, max(m.x for m in members) - 7425)
+        assert (s.south, s.north) == (min(m.y for m in members) + 4050, max(m.y for m in members) + 4050)
+        best = max(members, key=lambda m: (m.z, -m.x, -m.y, -m.t))
+        assert (s.peak_lat_cell, s.peak_lon_cell, s.peak_t, s.peak_z) == (best.y + 4050, best.x - 7425, best.t, best.z)
