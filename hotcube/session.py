@@ -32,19 +32,23 @@ def build_session(app_name: str = "hotcube", master: str | None = None,
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``.
+    """The shared folder for checkpoints, stream state and result tables.
 
-    Jobs write checkpoints, stream state and their own result tables below
-    it, so everything survives the loss of an executor. The folder must be
-    set by whoever runs the job; no machine-local default is invented here.
+    ``spark.checkpoint.dir`` (or the context's checkpoint folder) when the
+    session names one. Otherwise a ``_hotcube`` folder below the session's
+    ``spark.sql.warehouse.dir``, the storage the session already uses for
+    managed tables; no machine-local default is invented here.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a shared folder "
-            "(for example --conf spark.checkpoint.dir=hdfs:///tmp/hotcube)")
+        warehouse = spark.conf.get("spark.sql.warehouse.dir", None)
+        if not warehouse:
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; point it at a shared folder "
+                "(for example --conf spark.checkpoint.dir=hdfs:///tmp/hotcube)")
+        root = f"{warehouse.rstrip('/')}/_hotcube"
     return root.rstrip("/")
 
 
