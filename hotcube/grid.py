@@ -7,6 +7,7 @@ New York envelope, binned into 0.01-degree cells and one-day time steps.
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 
@@ -66,6 +67,22 @@ class Grid:
     def with_time_steps(self, nt: int) -> "Grid":
         return Grid(self.x0, self.y0, self.scale, self.nx, self.ny, nt)
 
+    @staticmethod
+    def covering(env: Envelope, scale: int = 100, nt: int = 31) -> "Grid":
+        """The grid of ``1 / scale``-degree cells covering ``env``.
+
+        The edges are snapped outward in whole cells using integer units
+        (rounded to nanodegrees first), so an envelope on cell lines keeps
+        exactly its own cells: the study area gives 55 x 40 cells.
+        """
+        step = round(1e9 / scale)
+        west, east = math.floor(env.west * 1e9 + 0.5), math.floor(env.east * 1e9 + 0.5)
+        south, north = math.floor(env.south * 1e9 + 0.5), math.floor(env.north * 1e9 + 0.5)
+        x_lo, x_hi = west // step, -(-east // step)
+        y_lo, y_hi = south // step, -(-north // step)
+        return Grid(x0=x_lo / scale, y0=y_lo / scale, scale=scale,
+                    nx=max(x_hi - x_lo, 1), ny=max(y_hi - y_lo, 1), nt=nt)
+
 
 # 55 x 40 cells of 0.01 degrees over the study area, 31 days.
 STANDARD_GRID = Grid(x0=-74.25, y0=40.50, scale=100, nx=55, ny=40, nt=31)

@@ -109,6 +109,12 @@ def cell_ids(cells: DataFrame, grid: Grid = STANDARD_GRID) -> DataFrame:
             .withColumn("cell_id", labels.cell_id(F.col("x"), F.col("y"), grid.ny)))
 
 
+def decode_cell_ids(ids: DataFrame, grid: Grid = STANDARD_GRID, column: str = "cell_id") -> DataFrame:
+    """Add ``x, y`` decoded from a row-major space-cell id (``x * ny + y``)."""
+    return ids.withColumns({"x": labels.cell_x(F.col(column), grid.ny),
+                            "y": labels.cell_y(F.col(column), grid.ny)})
+
+
 def label_cells(cells: DataFrame, grid: Grid = STANDARD_GRID) -> DataFrame:
     """Add ``lat_cell, lon_cell``: the south-west corner in label units."""
     lat, lon = labels.standard_labels(F.col("x"), F.col("y"), grid)

@@ -58,6 +58,22 @@ def console_lines(ranked: DataFrame) -> DataFrame:
                         double_text(F.col("z"))).alias("value"))
 
 
+def write_cells_text(df: DataFrame, path: str, style: str = "records") -> None:
+    """Write cells as text lines, replacing the target.
+
+    ``records``: one ``SpaceTimeValueTuple(x:X,y:Y,t:T,v:V)`` line per cube
+    cell, in any order and any number of part files. ``console``: one
+    ``((lat_cell,lon_cell,t),z)`` line per ranked cell, best first, in a
+    single file (for bounded top-k results).
+    """
+    if style == "records":
+        write_text(cell_records(df), path)
+    elif style == "console":
+        write_text(console_lines(df).orderBy("rank").coalesce(1), path)
+    else:
+        raise ValueError(f"unknown text style {style!r}")
+
+
 def write_text(lines: DataFrame, path: str) -> None:
     """Write a ``value`` column as text part files, replacing the target."""
     lines.select("value").write.mode("overwrite").text(path)

@@ -8,8 +8,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from hotcube.functions import binning, labels
-from hotcube.grid import STANDARD_GRID, Grid
+from hotcube.grid import FINE_GRID, STANDARD_GRID, STUDY_ENVELOPE, WIDE_ENVELOPE, Envelope, Grid
 from hotcube.operators import moments as mo
+from hotcube.operators.cells import decode_cell_ids
 from hotcube.operators import neighborhood as nb
 from hotcube.operators.fit import FittedGrid
 from hotcube.operators.getis_ord import getis_ord_fitted, getis_ord_standard
@@ -114,3 +115,17 @@ def test_snapping_outward(spark):
     df = spark.createDataFrame([(-74.2412,), (-73.70,), (40.5,)], "c double")
     got = df.select(binning.snap_down(F.col("c")).alias("lo"), binning.snap_up(F.col("c")).alias("hi")).collect()
     assert [(r.lo, r.hi) for r in got] == [(-7425, -7424), (-7370, -7370), (4050, 4050)]
+
+
+def test_grid_covering_an_envelope():
+    assert Grid.covering(STUDY_ENVELOPE) == STANDARD_GRID
+    assert Grid.covering(STUDY_ENVELOPE, scale=1000) == FINE_GRID
+    assert (Grid.covering(WIDE_ENVELOPE).nx, Grid.covering(WIDE_ENVELOPE).ny) == (105, 40)
+    odd = Grid.covering(Envelope(-74.2412, 40.5004, -73.7001, 40.8999))
+    assert (odd.x0, odd.y0, odd.nx, odd.ny) == (-74.25, 40.5, 55, 40)
+
+
+def test_cell_ids_decode(spark):
+    ids = spark.createDataFrame([(0,), (1854,), (2199,)], "cell_id bigint")
+    got = [(r.cell_id, r.x, r.y) for r in decode_cell_ids(ids).collect()]
+    assert got == [(0, 0, 0), (1854, 46, 14), (2199, 54, 39)]

@@ -53,3 +53,19 @@ def test_console_lines(spark, sf001):
     for line, r in zip(rows, ranked):
         head, z = line.value[2:-1].split("),")
         assert head == f"{r.lat_cell},{r.lon_cell},{r.t}" and float(z) == r.z
+
+
+def test_write_cells_text_styles(spark, scratch_dir):
+    cube = spark.createDataFrame([(1, 2, 3, 4), (0, 0, 30, 7)], "x bigint, y bigint, t bigint, v bigint")
+    out = os.path.join(scratch_dir, "records-style")
+    sinks.write_cells_text(cube, out, "records")
+    lines = sorted(r.value for r in spark.read.text(out).collect())
+    assert lines == ["SpaceTimeValueTuple(x:0,y:0,t:30,v:7)", "SpaceTimeValueTuple(x:1,y:2,t:3,v:4)"]
+    ranked = spark.createDataFrame([(2, 4075, -7398, 1, 1.5), (1, 4075, -7399, 13, 31.72195043617353)],
+                                   "rank bigint, lat_cell bigint, lon_cell bigint, t bigint, z double")
+    out = os.path.join(scratch_dir, "console-style")
+    sinks.write_cells_text(ranked, out, "console")
+    parts = sorted(f for f in os.listdir(out) if f.startswith("part-"))
+    assert len(parts) == 1
+    assert open(os.path.join(out, parts[0])).read().splitlines() == [
+        "((4075,-7399,13),31.72195043617353)", "((4075,-7398,1),1.5)"]
