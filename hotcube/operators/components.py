@@ -51,8 +51,14 @@ def _small_star(edges: DataFrame, small: bool) -> DataFrame:
 
 
 def _same(a: DataFrame, b: DataFrame) -> bool:
-    """Exact set equality of two de-duplicated edge lists, in one job: an
-    outer join on the edge finds any edge present on one side only."""
+    """Exact set equality of two de-duplicated, checkpointed edge lists.
+
+    Different sizes settle it with two cheap counts; equal sizes are
+    confirmed by an outer join on the edge, which finds any edge present on
+    one side only.
+    """
+    if a.count() != b.count():
+        return False
     left = a.withColumn("in_a", F.lit(True))
     right = b.withColumn("in_b", F.lit(True))
     diff = left.join(right, ["src", "dst"], "full_outer").where(
