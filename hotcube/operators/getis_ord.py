@@ -24,6 +24,8 @@ never ranks.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -58,6 +60,42 @@ def getis_ord_standard(cube: DataFrame, grid: Grid = STANDARD_GRID) -> DataFrame
     return dense.withColumn("w", w).select(*CUBE_KEYS, "v", "local_sum", "w", z.alias("z"))
 
 
+def _axis_widths(n: int) -> set[int]:
+    """Neighbourhood widths that occur along an axis of ``n`` cells."""
+    return {1} if n == 1 else {2} if n == 2 else {2, 3}
+
+
+def best_empty_score(grid: Grid, mean: float, sd: float) -> float | None:
+    """The highest z any cell with an empty neighbourhood (``L = 0``) can get.
+
+    Such a cell's score depends only on its neighbourhood size ``W``, and
+    only a handful of sizes occur, so this is computed on the driver. ``None``
+    when no empty cell has a defined score.
+    """
+    n = grid.n_cells
+    if n < 2 or not sd or sd <= 0:
+        return None
+    best = None
+    for wx in _axis_widths(grid.nx):
+        for wy in _axis_widths(grid.ny):
+            for wt in _axis_widths(grid.nt):
+                w = wx * wy * wt
+                frac = float(n * w - w * w) / float(n - 1)
+                if frac > 0:
+                    z = (0 - mean * w) / (sd * math.sqrt(frac))
+                    best = z if best is None else max(best, z)
+    return best
+
+
+def getis_ord_sparse(cube: DataFrame, grid: Grid, mom: mo.Moments) -> DataFrame:
+    """``x, y, t, v, local_sum, w, z`` for the cells with a non-empty
+    neighbourhood only: the scatter sums scored, no dense grid."""
+    sums = nb.scatter_sums_with_counts(clip_to_grid(cube, grid), grid)
+    w = nb.standard_size(F.col("x"), F.col("y"), F.col("t"), grid)
+    z = z_standard(F.col("local_sum"), F.col("w"), F.lit(mom.mean), F.lit(mom.sd), grid.n_cells)
+    return sums.withColumn("w", w).select(*CUBE_KEYS, "v", "local_sum", "w", z.alias("z"))
+
+
 def z_fitted(local_sum: Column, w: Column, cells: Column, m: Column, s: Column) -> Column:
     """The fitted job's Gi*: ``r = (n * W - W^2) div (n - 1)``, then
     ``(L - m * W) / (s * sqrt(r))``; null when ``s = 0`` or ``r <= 0``."""

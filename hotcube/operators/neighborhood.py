@@ -142,6 +142,12 @@ def _sum_received(parts: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
                                          F.max("occupied").alias("occupied"))
 
 
+def scatter_sums_with_counts(cube: DataFrame, grid: Grid) -> DataFrame:
+    """``x, y, t, v, local_sum`` for every in-grid cell with a non-empty
+    neighbourhood, ``v`` being the cell's own count (0 when empty)."""
+    return _sum_received(_scatter(cube, grid)).select(*CUBE_KEYS, "v", "local_sum")
+
+
 def scatter_sum(cube: DataFrame, grid: Grid | None = None) -> DataFrame:
     """``x, y, t, local_sum`` for every cell that receives a count.
 
@@ -192,7 +198,7 @@ def dense_neighborhood_sums(cube: DataFrame, grid: Grid = STANDARD_GRID) -> Data
     otherwise adaptive execution picks the join from their measured size.
     """
     spark = cube.sparkSession
-    sums = _sum_received(_scatter(clip_to_grid(cube, grid), grid)).select(*CUBE_KEYS, "v", "local_sum")
+    sums = scatter_sums_with_counts(clip_to_grid(cube, grid), grid)
     if grid.n_cells <= BROADCAST_MAX_CELLS:
         sums = F.broadcast(sums)
     dense = dense_cells(spark, grid).join(sums, CUBE_KEYS, "left")

@@ -24,9 +24,11 @@ from pyspark.sql import types as T
 from hotcube.functions import labels, timesteps
 from hotcube.grid import SIGNIFICANT_Z, STANDARD_GRID, STUDY_ENVELOPE, TOP_K, Envelope, Grid
 from hotcube.operators import fit as ft
-from hotcube.operators.cells import assign_cells, count_by_cell
+from hotcube.operators import moments as mo
+from hotcube.operators.cells import assign_cells, clip_to_grid, count_by_cell
 from hotcube.operators.envelope import filter_envelope
-from hotcube.operators.getis_ord import getis_ord_fitted, getis_ord_standard
+from hotcube.operators.getis_ord import (best_empty_score, getis_ord_fitted, getis_ord_sparse,
+                                         getis_ord_standard)
 from hotcube.operators.ranking import top_k
 from hotcube.session import materialize
 
@@ -68,7 +70,23 @@ def rank_standard(scored: DataFrame, grid: Grid = STANDARD_GRID, k: int = TOP_K)
 
 
 def hotspots_from_cube(cube: DataFrame, grid: Grid = STANDARD_GRID, k: int = TOP_K) -> DataFrame:
-    """Top ``k`` cells by standard Gi* from a count cube."""
+    """Top ``k`` cells by standard Gi* from a count cube (read more than once;
+    materialize it first when it comes from a large scan).
+
+    Cells with an empty neighbourhood all score at most the best empty score,
+    which depends only on the neighbourhood size. When at least ``k`` cells
+    with counts nearby score strictly above it (with a margin for rounding),
+    the ranking is taken from those cells alone and the dense grid is never
+    built; otherwise every grid cell is scored. Both give the same rows.
+    """
+    clipped = clip_to_grid(cube, grid)
+    mom = mo.standard_moments(clipped, grid)
+    best_empty = best_empty_score(grid, mom.mean, mom.sd)
+    if best_empty is not None:
+        sparse = getis_ord_sparse(clipped, grid, mom)
+        bar = best_empty + 1e-9 * abs(best_empty) + 1e-12
+        if sparse.where(F.col("z") > F.lit(bar)).limit(k).count() >= k:
+            return rank_standard(sparse, grid, k)
     return rank_standard(getis_ord_standard(cube, grid), grid, k)
 
 

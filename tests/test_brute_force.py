@@ -13,6 +13,7 @@ import pytest
 from hotcube.grid import Grid
 from hotcube.operators.fit import FittedGrid
 from hotcube.operators.getis_ord import getis_ord_fitted, getis_ord_standard
+from hotcube.plans.hotspots import hotspots_from_cube, rank_standard
 
 CUBE = "x bigint, y bigint, t bigint, v bigint"
 
@@ -103,3 +104,16 @@ def test_fitted_scores_match_the_formula(spark, seed, xc, yc, nt, fill):
         gv, gl, gw, gz = got[cell]
         assert (gv, gl, gw) == (v, local, w), cell
         assert close(gz, z), (cell, gz, z)
+
+
+@pytest.mark.parametrize("seed, nx, ny, nt, fill, k", [(7, 4, 3, 5, 0.3, 5), (8, 5, 4, 6, 0.02, 50), (9, 6, 6, 6, 0.5, 10)])
+def test_sparse_ranking_equals_dense_ranking(spark, seed, nx, ny, nt, fill, k):
+    """The ranking may skip cells with empty neighbourhoods only when they
+    cannot reach the top k; either way it equals ranking every cell."""
+    cube = random_cube(seed, nx, ny, nt, fill)
+    grid = Grid(x0=0.0, y0=0.0, scale=100, nx=nx, ny=ny, nt=nt)
+    df = spark.createDataFrame([(x, y, t, v) for (x, y, t), v in cube.items()], CUBE)
+    got = [tuple(r) for r in hotspots_from_cube(df, grid, k).collect()]
+    dense = [tuple(r) for r in rank_standard(getis_ord_standard(df, grid), grid, k).collect()]
+    assert got == dense
+    assert len(got) == min(k, sum(1 for v in standard_expected(cube, nx, ny, nt).values() if v[3] is not None))
