@@ -45,15 +45,17 @@ def z_standard(local_sum: Column, w: Column, mean: Column, sd: Column, n: int) -
     return F.when((sd > 0) & (frac > 0), num / (sd * F.sqrt(frac))).cast("double")
 
 
-def getis_ord_standard(cube: DataFrame, grid: Grid = STANDARD_GRID) -> DataFrame:
+def getis_ord_standard(cube: DataFrame, grid: Grid = STANDARD_GRID,
+                       moments: mo.Moments | None = None) -> DataFrame:
     """``x, y, t, v, local_sum, w, z`` for every cell of ``grid``.
 
     The moments are one small aggregate of the cube, fetched as one row and
-    used as literals; the cube is then read once more by the scatter.
+    used as literals (or passed in when already known); the cube is then
+    read once more by the scatter.
     Callers that built the cube from a large scan should materialize it.
     """
     cube = clip_to_grid(cube, grid)
-    mom = mo.standard_moments(cube, grid)
+    mom = moments if moments is not None else mo.standard_moments(cube, grid)
     dense = nb.dense_neighborhood_sums(cube, grid)
     w = nb.standard_size(F.col("x"), F.col("y"), F.col("t"), grid)
     z = z_standard(F.col("local_sum"), F.col("w"), F.lit(mom.mean), F.lit(mom.sd), grid.n_cells)

@@ -32,6 +32,9 @@ from hotcube.operators.getis_ord import (best_empty_score, getis_ord_fitted, get
 from hotcube.operators.ranking import top_k
 from hotcube.session import materialize
 
+# Grids up to this many cells are scored densely without trying the sparse ranking.
+SPARSE_MIN_CELLS = 250_000
+
 RANKED_SCHEMA = T.StructType([
     T.StructField("rank", T.LongType()), T.StructField("lat_cell", T.LongType()),
     T.StructField("lon_cell", T.LongType()), T.StructField("t", T.LongType()),
@@ -77,17 +80,20 @@ def hotspots_from_cube(cube: DataFrame, grid: Grid = STANDARD_GRID, k: int = TOP
     which depends only on the neighbourhood size. When at least ``k`` cells
     with counts nearby score strictly above it (with a margin for rounding),
     the ranking is taken from those cells alone and the dense grid is never
-    built; otherwise every grid cell is scored. Both give the same rows.
+    built; otherwise every grid cell is scored. Both give the same rows. The
+    check costs one small job, so it is only made for grids above
+    :data:`SPARSE_MIN_CELLS`; smaller grids are scored densely at once.
     """
     clipped = clip_to_grid(cube, grid)
     mom = mo.standard_moments(clipped, grid)
-    best_empty = best_empty_score(grid, mom.mean, mom.sd)
-    if best_empty is not None:
-        sparse = getis_ord_sparse(clipped, grid, mom)
-        bar = best_empty + 1e-9 * abs(best_empty) + 1e-12
-        if sparse.where(F.col("z") > F.lit(bar)).limit(k).count() >= k:
-            return rank_standard(sparse, grid, k)
-    return rank_standard(getis_ord_standard(cube, grid), grid, k)
+    if grid.n_cells > SPARSE_MIN_CELLS:
+        best_empty = best_empty_score(grid, mom.mean, mom.sd)
+        if best_empty is not None:
+            sparse = getis_ord_sparse(clipped, grid, mom)
+            bar = best_empty + 1e-9 * abs(best_empty) + 1e-12
+            if sparse.where(F.col("z") > F.lit(bar)).limit(k).count() >= k:
+                return rank_standard(sparse, grid, k)
+    return rank_standard(getis_ord_standard(cube, grid, mom), grid, k)
 
 
 def hotspots(points: DataFrame, grid: Grid = STANDARD_GRID, env: Envelope = STUDY_ENVELOPE,
