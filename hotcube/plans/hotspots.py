@@ -91,7 +91,7 @@ def hotspots_from_cube(cube: DataFrame, grid: Grid = STANDARD_GRID, k: int = TOP
         if best_empty is not None:
             sparse = getis_ord_sparse(clipped, grid, mom)
             bar = best_empty + 1e-9 * abs(best_empty) + 1e-12
-            if sparse.where(F.col("z") > F.lit(bar)).limit(k).count() >= k:
+            if sparse.where(F.col("z") > F.lit(bar)).count() >= k:
                 return rank_standard(sparse, grid, k)
     return rank_standard(getis_ord_standard(cube, grid, mom), grid, k)
 
