@@ -191,3 +191,18 @@ def fitted_scores(points: DataFrame, env: Envelope = STUDY_ENVELOPE) -> DataFram
                                          "local_sum bigint, w bigint, z double")
     return getis_ord_fitted(materialize(cube), grid)
 
+
+
+def rank_hotspots(points: DataFrame, profile: str = "standard", env: Envelope = STUDY_ENVELOPE,
+                  k: int = TOP_K) -> DataFrame:
+    """The ``k`` hottest cells of ``points`` under either profile.
+
+    ``standard``: :func:`hotspots` on the 55 x 40 x 31 grid, every cell
+    scored. ``fitted``: :func:`hotspots_fitted`, a grid fitted to the data
+    with truncating moments; its rows also carry ``x`` and ``y``.
+    """
+    if profile == "standard":
+        return hotspots(points, env=env, k=k)
+    if profile == "fitted":
+        return hotspots_fitted(points, env=env, k=k)
+    raise ValueError(f"unknown profile {profile!r}")

@@ -20,6 +20,7 @@ stopped job resumes without losing or recounting rows.
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql import functions as F
 
 from hotcube.grid import STANDARD_GRID, STUDY_ENVELOPE, TOP_K, Grid
@@ -50,7 +51,10 @@ def _epoch_path(root: str, epoch: int) -> str:
     return f"{root}/epoch={epoch}"
 
 
-def _run(writer, checkpoint: str, available_now: bool) -> None:
+def _run(writer, checkpoint: str, available_now: bool) -> StreamingQuery:
+    """Start the stream. With ``available_now`` it processes what is there,
+    stops and raises any failure; otherwise it keeps running on the default
+    trigger and the caller owns the returned handle."""
     writer = writer.option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer
     query = writer.start()
@@ -58,11 +62,13 @@ def _run(writer, checkpoint: str, available_now: bool) -> None:
         query.awaitTermination()
         if query.exception() is not None:
             raise query.exception()
+    return query
 
 
 def cell_counts_stream(spark: SparkSession, source: str, sink: str, checkpoint: str,
                        grid: Grid = STANDARD_GRID, available_now: bool = True,
-                       max_files_per_trigger: int | None = None, file_glob: str | None = None) -> None:
+                       max_files_per_trigger: int | None = None, file_glob: str | None = None
+                       ) -> StreamingQuery:
     """Maintain the pickup count cube of the trips arriving under ``source``.
 
     No watermark: a trip counts however late it arrives. Changed cells of
@@ -74,8 +80,8 @@ def cell_counts_stream(spark: SparkSession, source: str, sink: str, checkpoint:
     def write_changes(batch: DataFrame, epoch: int) -> None:
         batch.write.mode("overwrite").parquet(_epoch_path(sink, epoch))
 
-    _run(counts.writeStream.outputMode("update").foreachBatch(write_changes),
-         checkpoint, available_now)
+    return _run(counts.writeStream.outputMode("update").foreachBatch(write_changes),
+                checkpoint, available_now)
 
 
 def read_cell_counts(spark: SparkSession, sink: str) -> DataFrame:
@@ -87,7 +93,8 @@ def read_cell_counts(spark: SparkSession, sink: str) -> DataFrame:
 
 def hotspots_stream(spark: SparkSession, source: str, sink: str, checkpoint: str,
                     grid: Grid = STANDARD_GRID, k: int = TOP_K, available_now: bool = True,
-                    max_files_per_trigger: int | None = None, file_glob: str | None = None) -> None:
+                    max_files_per_trigger: int | None = None, file_glob: str | None = None
+                    ) -> StreamingQuery:
     """Keep the top ``k`` standard Gi* hot spots current as trips arrive.
 
     The streaming aggregate hands every micro-batch the whole cube (at most
@@ -100,8 +107,8 @@ def hotspots_stream(spark: SparkSession, source: str, sink: str, checkpoint: str
     def write_ranking(batch: DataFrame, epoch: int) -> None:
         hotspots_from_cube(batch, grid, k).write.mode("overwrite").parquet(_epoch_path(sink, epoch))
 
-    _run(counts.writeStream.outputMode("complete").foreachBatch(write_ranking),
-         checkpoint, available_now)
+    return _run(counts.writeStream.outputMode("complete").foreachBatch(write_ranking),
+                checkpoint, available_now)
 
 
 def read_latest(spark: SparkSession, sink: str) -> DataFrame:
@@ -122,7 +129,7 @@ def wall_clock_instant(ts: Column) -> Column:
 def daily_hotspots_stream(spark: SparkSession, source: str, sink: str, checkpoint: str,
                           lateness: str = "1 day", grid: Grid = STANDARD_GRID, k: int = TOP_K,
                           available_now: bool = True, max_files_per_trigger: int | None = None,
-                          file_glob: str | None = None) -> None:
+                          file_glob: str | None = None) -> StreamingQuery:
     """Emit each day's top ``k`` spatial hot spots once the day is closed.
 
     A day closes when the watermark (latest pickup seen minus ``lateness``)
@@ -150,7 +157,8 @@ def daily_hotspots_stream(spark: SparkSession, source: str, sink: str, checkpoin
                      lon.cast("long").alias("lon_cell"), "v", "local_sum", "w", "z")
          .write.mode("overwrite").parquet(_epoch_path(sink, epoch)))
 
-    _run(per_day.writeStream.outputMode("append").foreachBatch(write_days), checkpoint, available_now)
+    return _run(per_day.writeStream.outputMode("append").foreachBatch(write_days),
+                checkpoint, available_now)
 
 
 def read_appended(spark: SparkSession, sink: str) -> DataFrame:
