@@ -17,6 +17,8 @@ from __future__ import annotations
 import argparse
 import sys
 
+from pyspark.sql import SparkSession
+
 from hotcube.plans import hotspots as hs
 from hotcube.plans import reports
 from hotcube.session import build_session
@@ -45,6 +47,7 @@ def main(argv: list[str] | None = None) -> int:
     conf = dict(kv.split("=", 1) for kv in args.conf)
     if args.checkpoint_dir and "spark.checkpoint.dir" not in conf:
         conf["spark.checkpoint.dir"] = args.checkpoint_dir
+    existing = SparkSession.getActiveSession()
     spark = build_session("hotcube-" + args.job, args.master, conf)
     if args.job == "report":
         job = reports.hotspot_report if args.profile == "standard" else reports.hotspot_report_fitted
@@ -61,7 +64,8 @@ def main(argv: list[str] | None = None) -> int:
         sinks.write_table(scored, args.output)
         result = spark.read.parquet(args.output).where("z >= 1.96").orderBy("z", ascending=False)
     result.show(args.top, truncate=False)
-    spark.stop()
+    if existing is None:
+        spark.stop()
     return 0
 
 
