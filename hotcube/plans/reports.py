@@ -29,7 +29,8 @@ def raw_lines(spark: SparkSession, input_path: str, lines_format: str = "text"
 
     Text files are read once, without line numbers; the header is the first
     line of the first file, read on its own. A lines table carries its own
-    numbering, and its header is found by a scalar subquery (``None`` here).
+    numbering, and its header is looked up from its key columns later
+    (``None`` here).
     """
     if lines_format == "text":
         return ln.read_text_lines(spark, input_path), ln.text_header(spark, input_path)
