@@ -3,6 +3,7 @@ without losing or recounting rows."""
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 from pyspark.sql import functions as F
@@ -74,3 +75,32 @@ def test_daily_hotspots_close_days_once(spark, sf0001, scratch_dir):
                 for r in best.where(F.col("day").isin(closed_days)).collect()}
     actual = {(r.day, r.rank, r.x, r.y, r.v, r.local_sum, r.w, round(r.z, 9)) for r in got.collect()}
     assert actual == expected
+
+
+def test_daily_stream_drops_rows_later_than_the_limit(spark, scratch_dir):
+    # Pickups made up for this test: a first file with days 1-5, then a late
+    # file with more pickups for day 1 (far behind the watermark) and day 8.
+    base = os.path.join(scratch_dir, "late")
+    source = os.path.join(base, "source")
+    schema = "tpep_pickup_datetime timestamp_ntz, pickup_longitude double, pickup_latitude double"
+
+    def trips_file(rows, name):
+        df = spark.createDataFrame(rows, schema)
+        df.coalesce(1).write.mode("overwrite").parquet(os.path.join(base, name))
+        move_in(os.path.join(base, name), source)
+
+    first = [(dt.datetime(2029, 1, d, 9, m), -73.985 + 0.01 * (m % 3), 40.755 + 0.01 * (m % 2))
+             for d in range(1, 6) for m in range(d * 4)]
+    first += [(dt.datetime(2029, 1, d, 10), -74.10, 40.60) for d in range(1, 6)]
+    trips_file(first, "stage-a")
+    st.daily_hotspots_stream(spark, source, f"{base}/days", f"{base}/state", max_files_per_trigger=1)
+    late = [(dt.datetime(2029, 1, 1, 12), -74.10, 40.60)] * 30 + [(dt.datetime(2029, 1, 8, 9), -73.9, 40.7)]
+    trips_file(late, "stage-b")
+    st.daily_hotspots_stream(spark, source, f"{base}/days", f"{base}/state", max_files_per_trigger=1)
+    got = st.read_appended(spark, f"{base}/days").where(F.col("day") == dt.date(2029, 1, 1))
+    by_cell = {(r.x, r.y): r.v for r in got.collect()}
+    # Day 1 was closed by the first file; the 30 late pickups at
+    # (-74.10, 40.60) arrived after that and are not counted.
+    assert by_cell, "day 1 was not emitted"
+    assert by_cell[(15, 10)] == 1
+    assert sum(by_cell.values()) == 5
