@@ -23,6 +23,9 @@ def build_session(app_name: str = "hotcube", master: str | None = None,
         "spark.sql.adaptive.enabled": "true",
         "spark.sql.adaptive.coalescePartitions.enabled": "true",
         "spark.sql.adaptive.skewJoin.enabled": "true",
+        # Reducers that coalesce toward 128 MB keep every shuffle read well
+        # inside executor memory; scans keep Spark's 128 MB splits.
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
         "spark.sql.session.timeZone": "UTC",
     }
     settings.update(conf or {})
