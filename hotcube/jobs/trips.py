@@ -204,7 +204,8 @@ def fit_grid_envelope(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ft.fit_grid_envelope(kept_pickups(spark, tables_dir))
 
 
-def _fitted(spark: SparkSession, tables_dir: str):
+def _fitted(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, ft.FittedGrid | None]:
+    """Kept pickups and the grid fitted to them (``None`` without points)."""
     kept = kept_pickups(spark, tables_dir)
     return kept, ft.fit_grid(kept)
 
@@ -231,7 +232,9 @@ def all_cells_compat(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ft.all_cells(kept, grid).select("lon", "lat", "x", "y", "cell_id")
 
 
-def _fitted_cube(spark: SparkSession, tables_dir: str):
+def _fitted_cube(spark: SparkSession, tables_dir: str
+                 ) -> tuple[DataFrame | None, ft.FittedGrid | None]:
+    """The fitted-grid cube, checkpointed, and its grid (``None`` without points)."""
     cube, grid = hs.fitted_cube(pickups(spark, tables_dir))
     return (materialize(cube) if cube is not None else None), grid
 
