@@ -19,8 +19,8 @@ TRIPS_FILE = "yellow_trips.parquet"
 def cell_counts_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream the trips into the count cube; late rows count. Returns the cube."""
     run = scratch_path(spark, "cell-counts-stream")
-    st.cell_counts_stream(spark, tables_dir, f"{run}/changes", f"{run}/state", file_glob=TRIPS_FILE)
-    return st.read_cell_counts(spark, f"{run}/changes")
+    st.cell_counts_stream(spark, tables_dir, f"{run}/counts", f"{run}/state", file_glob=TRIPS_FILE)
+    return st.read_cell_counts(spark, f"{run}/counts")
 
 
 def hotspots_stream(spark: SparkSession, tables_dir: str) -> DataFrame:

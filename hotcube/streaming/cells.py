@@ -8,8 +8,10 @@ stopped job resumes without losing or recounting rows.
 
 * :func:`cell_counts_stream` keeps the count cube current, late rows included.
   Each micro-batch appends the cells whose counts changed to an epoch folder
-  of a changelog; :func:`read_cell_counts` resolves the latest count per cell.
-  A replayed epoch rewrites its own folder, so the sink is idempotent.
+  of a changelog, with a periodic snapshot of the whole cube;
+  :func:`read_cell_counts` resolves the latest count per cell from the last
+  snapshot and the changes after it. A replayed epoch rewrites its own
+  folders, so the sink is idempotent.
 * :func:`hotspots_stream` re-scores the whole (bounded) cube after every
   micro-batch and writes the current top 50 as that epoch's snapshot.
 * :func:`daily_hotspots_stream` closes a day once the watermark passes it,
@@ -20,6 +22,7 @@ stopped job resumes without losing or recounting rows.
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.errors import AnalysisException
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql import functions as F
 
@@ -67,28 +70,51 @@ def _run(writer, checkpoint: str, available_now: bool) -> StreamingQuery:
 
 def cell_counts_stream(spark: SparkSession, source: str, sink: str, checkpoint: str,
                        grid: Grid = STANDARD_GRID, available_now: bool = True,
-                       max_files_per_trigger: int | None = None, file_glob: str | None = None
-                       ) -> StreamingQuery:
+                       max_files_per_trigger: int | None = None, file_glob: str | None = None,
+                       snapshot_every: int = 100) -> StreamingQuery:
     """Maintain the pickup count cube of the trips arriving under ``source``.
 
-    No watermark: a trip counts however late it arrives. Changed cells of
-    each micro-batch go to ``sink/epoch=N``.
+    No watermark: a trip counts however late it arrives. The cells whose
+    counts changed in micro-batch N go to ``sink/changes/epoch=N``; every
+    ``snapshot_every`` batches the resolved cube (at most one row per grid
+    cell) is also written to ``sink/snapshots/epoch=N``, so readers only
+    combine the latest snapshot with the changes after it. A replayed batch
+    rewrites its own folders, so the sink stays idempotent.
     """
     trips = read_trip_stream(spark, source, max_files_per_trigger, file_glob)
     counts = count_by_cell(standard_cells(trip_points(trips), grid, STUDY_ENVELOPE))
 
     def write_changes(batch: DataFrame, epoch: int) -> None:
-        batch.write.mode("overwrite").parquet(_epoch_path(sink, epoch))
+        batch.write.mode("overwrite").parquet(_epoch_path(f"{sink}/changes", epoch))
+        if epoch > 0 and epoch % snapshot_every == 0:
+            current = read_cell_counts(batch.sparkSession, sink)
+            current.write.mode("overwrite").parquet(_epoch_path(f"{sink}/snapshots", epoch))
 
     return _run(counts.writeStream.outputMode("update").foreachBatch(write_changes),
                 checkpoint, available_now)
 
 
+def _read_epochs(spark: SparkSession, folder: str) -> DataFrame | None:
+    try:
+        return spark.read.parquet(folder)
+    except AnalysisException:
+        return None
+
+
 def read_cell_counts(spark: SparkSession, sink: str) -> DataFrame:
-    """The current count cube ``x, y, t, v`` of a :func:`cell_counts_stream` sink."""
-    log = spark.read.parquet(sink)
-    return (log.groupBy(*CUBE_KEYS)
-            .agg(F.max_by("v", "epoch").cast("long").alias("v")))
+    """The current count cube ``x, y, t, v`` of a :func:`cell_counts_stream`
+    sink: the latest snapshot, updated by the changes written after it."""
+    changes = _read_epochs(spark, f"{sink}/changes")
+    snapshots = _read_epochs(spark, f"{sink}/snapshots")
+    rows = changes
+    if snapshots is not None:
+        latest = snapshots.agg(F.max("epoch")).first()[0]
+        base = snapshots.where(F.col("epoch") == latest)
+        later = changes.where(F.col("epoch") > latest)
+        rows = base.select(*CUBE_KEYS, "v", "epoch").unionByName(later.select(*CUBE_KEYS, "v", "epoch"))
+    if rows is None:
+        return spark.createDataFrame([], "x bigint, y bigint, t bigint, v bigint")
+    return rows.groupBy(*CUBE_KEYS).agg(F.max_by("v", "epoch").cast("long").alias("v"))
 
 
 def hotspots_stream(spark: SparkSession, source: str, sink: str, checkpoint: str,

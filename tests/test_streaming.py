@@ -42,12 +42,15 @@ def test_counts_and_ranking_resume_after_stop(spark, sf0001, scratch_dir):
     source = os.path.join(base, "source")
     for stage in stages[:2]:
         move_in(stage, source)
-    st.cell_counts_stream(spark, source, f"{base}/counts", f"{base}/counts-state", max_files_per_trigger=1)
+    st.cell_counts_stream(spark, source, f"{base}/counts", f"{base}/counts-state", max_files_per_trigger=1,
+                          snapshot_every=2)
     st.hotspots_stream(spark, source, f"{base}/ranking", f"{base}/ranking-state", max_files_per_trigger=1)
     for stage in stages[2:]:
         move_in(stage, source)
     # Second run: same checkpoints, only the new files are read.
-    st.cell_counts_stream(spark, source, f"{base}/counts", f"{base}/counts-state", max_files_per_trigger=1)
+    st.cell_counts_stream(spark, source, f"{base}/counts", f"{base}/counts-state", max_files_per_trigger=1,
+                          snapshot_every=2)
+    assert os.path.isdir(os.path.join(base, "counts", "snapshots"))
     st.hotspots_stream(spark, source, f"{base}/ranking", f"{base}/ranking-state", max_files_per_trigger=1)
     counts = {(r.x, r.y, r.t): r.v for r in st.read_cell_counts(spark, f"{base}/counts").collect()}
     batch = {(r.x, r.y, r.t): r.v for r in jy.count_cells(spark, sf0001).collect()}
