@@ -138,10 +138,14 @@ def hotspots_stream(spark: SparkSession, source: str, sink: str, checkpoint: str
 
 
 def read_latest(spark: SparkSession, sink: str) -> DataFrame:
-    """The newest epoch of a snapshot sink, without its ``epoch`` column."""
+    """The newest epoch of a snapshot sink, without its ``epoch`` column.
+
+    The newest epoch is found first, so the read is a literal partition
+    filter and older epoch folders are pruned, not scanned.
+    """
     snap = spark.read.parquet(sink)
-    latest = snap.select(F.max("epoch")).scalar()
-    return snap.where(F.col("epoch") == latest).drop("epoch")
+    latest = snap.agg(F.max("epoch")).first()[0]
+    return snap.where(F.col("epoch") == F.lit(latest)).drop("epoch")
 
 
 def wall_clock_instant(ts: Column) -> Column:
