@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hotcube.functions import binning, labels, timesteps
-from hotcube.grid import (FINE_GRID, HOURLY_GRID, OPEN_ENVELOPE, STANDARD_GRID, STUDY_ENVELOPE,
-                          WIDE_ENVELOPE)
+from hotcube.grid import (FINE_GRID, HOURLY_GRID, OPEN_ENVELOPE, SIGNIFICANT_Z, STANDARD_GRID,
+                          STUDY_ENVELOPE, WIDE_ENVELOPE, Grid)
 from hotcube.operators import cells as cl
 from hotcube.operators import fit as ft
 from hotcube.operators import moments as mo
@@ -290,6 +290,19 @@ def getis_ord_compat(spark: SparkSession, tables_dir: str) -> DataFrame:
     return getis_ord_fitted(cube, grid)
 
 
+def hotspot_clusters_fitted(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Occupied fitted-grid cells whose fitted Gi* reaches 1.96, grouped into
+    connected space-time clusters; cluster ids use the fitted grid's codes."""
+    cube, grid = _fitted_cube(spark, tables_dir)
+    if cube is None:
+        return _no_rows(spark, "x bigint, y bigint, t bigint, z double, cluster_id bigint, "
+                               "cluster_size bigint")
+    scores = getis_ord_fitted(cube, grid)
+    significant = materialize(scores.where(F.col("z") >= F.lit(SIGNIFICANT_Z)).select("x", "y", "t", "z"))
+    cells = Grid(x0=grid.x0, y0=grid.y0, scale=100, nx=grid.nx, ny=grid.ny, nt=grid.nt)
+    return cu.hotspot_clusters(significant, cells)
+
+
 def label_cells_compat(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every cell of the fitted grid with the fitted profile's mixed-axis labels."""
     _, grid = _fitted(spark, tables_dir)

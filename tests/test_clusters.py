@@ -8,6 +8,7 @@ import random
 from hotcube.grid import STANDARD_GRID, Grid
 from hotcube.jobs import trips as jy
 from hotcube.operators.components import connected_components
+from hotcube.operators.fit import fit_grid
 from hotcube.plans.clusters import cluster_summary, hotspot_clusters
 
 
@@ -78,3 +79,13 @@ def test_cluster_summary_matches_the_cells(spark, sf001):
         assert (s.south, s.north) == (min(m.y for m in members) + 4050, max(m.y for m in members) + 4050)
         best = max(members, key=lambda m: (m.z, -m.x, -m.y, -m.t))
         assert (s.peak_lat_cell, s.peak_lon_cell, s.peak_t, s.peak_z) == (best.y + 4050, best.x - 7425, best.t, best.z)
+
+
+def test_fitted_clusters_match_union_find(spark, sf001):
+    rows = jy.hotspot_clusters_fitted(spark, sf001).collect()
+    grid = fit_grid(jy.kept_pickups(spark, sf001))
+    cells = [(r.x, r.y, r.t) for r in jy.getis_ord_compat(spark, sf001).collect()
+             if r.z is not None and r.z >= 1.96]
+    assert cells
+    expected = brute_force(cells, Grid(x0=grid.x0, y0=grid.y0, scale=100, nx=grid.nx, ny=grid.ny, nt=31))
+    assert {(r.x, r.y, r.t): (r.cluster_id, r.cluster_size) for r in rows} == expected
