@@ -50,27 +50,22 @@ def _small_star(edges: DataFrame, small: bool) -> DataFrame:
     return _both_ways(to_min.unionByName(self_to_min))
 
 
-def _same(a: DataFrame, b: DataFrame) -> bool:
-    """Exact set equality of two de-duplicated, checkpointed edge lists.
+def _all_stars(edges: DataFrame) -> bool:
+    """Whether every component is a star around its smallest node.
 
-    Different sizes settle it with two cheap counts; equal sizes are
-    confirmed by an outer join on the edge, which finds any edge present on
-    one side only.
+    That holds when no node has two smaller neighbours, or both a smaller
+    and a larger one; a node's only smaller neighbour is then its component.
     """
-    if a.count() != b.count():
-        return False
-    left = a.withColumn("in_a", F.lit(True))
-    right = b.withColumn("in_b", F.lit(True))
-    diff = left.join(right, ["src", "dst"], "full_outer").where(
-        F.col("in_a").isNull() | F.col("in_b").isNull())
-    return diff.isEmpty()
+    lower, higher = F.count_if(F.col("dst") < F.col("src")), F.count_if(F.col("dst") > F.col("src"))
+    ends = edges.groupBy("src").agg(lower.alias("lower"), higher.alias("higher"))
+    return ends.where("lower > 1 or (lower = 1 and higher > 0)").isEmpty()
 
 
 # Per-node tables of at most this many rows (about 16 bytes each) are broadcast.
 BROADCAST_MAX_NODES = 2_000_000
 
 
-def connected_components(nodes: DataFrame, pairs: DataFrame, max_rounds: int = 200) -> DataFrame:
+def connected_components(nodes: DataFrame, pairs: DataFrame) -> DataFrame:
     """``id, component``: each node with the smallest id of its component.
 
     ``nodes`` has a long ``id``; ``pairs`` has ``a, b`` (undirected edges
@@ -81,13 +76,8 @@ def connected_components(nodes: DataFrame, pairs: DataFrame, max_rounds: int = 2
     """
     small = nodes.count() <= BROADCAST_MAX_NODES
     edges = materialize(_both_ways(pairs))
-    for _ in range(max_rounds):
-        after = materialize(_small_star(_large_star(edges, small), small))
-        if _same(after, edges):
-            break
-        edges = after
-    else:
-        raise RuntimeError(f"components did not converge in {max_rounds} rounds")
+    while not _all_stars(edges):
+        edges = materialize(_small_star(_large_star(edges, small), small))
     label = edges.groupBy("src").agg(F.least(F.min("dst"), F.col("src")).alias("component"))
     return (nodes.select("id").join(label.withColumnRenamed("src", "id"), "id", "left")
             .select("id", F.coalesce("component", "id").alias("component")))
