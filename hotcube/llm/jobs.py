@@ -18,6 +18,7 @@ from hotcube.llm import language
 from hotcube.llm.bpe import round_trip_digest
 from hotcube.llm.lm import document_scores
 from hotcube.llm.near_dups import near_duplicates
+from hotcube.llm.pii import private_spans, span_digest
 from hotcube.llm.quality import quality_verdicts
 from hotcube.llm.tables import scratch_path
 from hotcube.llm.token_files import read_token_files, token_digest, write_token_files
@@ -69,3 +70,8 @@ def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_likelihoods(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Log10 probabilities of every document, learnt from four fifths of them."""
     return document_scores(documents(spark, tables_dir), tokenizer_file("piece_bpe_32k.model"), id_share("doc_id", 5) != 1)
+
+
+def private_data(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Counts and offsets of the personal data in every document."""
+    return span_digest(private_spans(documents(spark, tables_dir)))
