@@ -18,6 +18,8 @@ from hotcube.llm import language
 from hotcube.llm.bpe import round_trip_digest
 from hotcube.llm.lm import document_scores
 from hotcube.llm.near_dups import near_duplicates
+from hotcube.llm.neighbours import nearest
+from hotcube.llm.packing import pack, token_lengths
 from hotcube.llm.pii import private_spans, span_digest
 from hotcube.llm.quality import quality_verdicts
 from hotcube.llm.tables import scratch_path
@@ -75,3 +77,13 @@ def document_likelihoods(spark: SparkSession, tables_dir: str) -> DataFrame:
 def private_data(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Counts and offsets of the personal data in every document."""
     return span_digest(private_spans(documents(spark, tables_dir)))
+
+
+def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Length bucket, batch and slot of every document."""
+    return pack(token_lengths(documents(spark, tables_dir), tokenizer_file("word_bpe_49k.json").decode()))
+
+
+def embedding_neighbours(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 nearest of all embeddings for each one whose id 20 divides."""
+    return nearest(spark.read.parquet(f"{tables_dir}/embeddings.parquet"), F.col("vec_id") % 20 == 0, k=20)
