@@ -20,7 +20,7 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hotcube.llm.pretokens import REMEMBERED, Pretokens, byte_characters, is_plain, latin_pattern
+from hotcube.llm.pretokens import REMEMBERED, TOGETHER, Pretokens, byte_characters, is_plain, latin_pattern
 
 SPLIT = r" ?[\p{L}]+| ?[\p{N}]+|'s|'t|'re|'ve|'m|'ll|'d| ?[^\s\p{L}\p{N}]+|[\s]+(?![\S])|[\s]+"
 #: Pre-tokens indexed together; it bounds the memory of the index.
@@ -148,7 +148,7 @@ def encoded(docs: DataFrame, tokenizer_json: str) -> DataFrame:
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = codec(tokenizer_json)
-        for batch in batches:
+        for batch in (b.slice(at, TOGETHER) for b in batches for at in range(0, b.num_rows, TOGETHER)):
             if len(own.table) > REMEMBERED:
                 own.table.restart()
             numbers = [own.table.numbers(own.chunks(text or "")) for text in batch["text"].to_pylist()]

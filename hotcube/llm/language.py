@@ -18,10 +18,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hotcube.llm.tables import save, small_side
+
 DIMENSIONS = 1 << 13
 CENTROIDS = 4
-#: Training documents per language that are clustered; document frequencies
-#: come from all of them.
+#: Different training texts per language that are clustered, on average;
+#: document frequencies come from all of them.
 SAMPLE = 1500
 UNKNOWN = "und"
 
@@ -94,9 +96,10 @@ def fit(labelled: DataFrame) -> LanguageModel:
                          "centroid": [c.tolist() for c in found]},
                         schema=pa.schema([("lang", pa.string()), ("radius", pa.float64()), ("centroid", pa.list_(pa.float32()))]))
 
-    sizes = rows.groupBy("lang").agg(F.count("*").alias("n"))
+    # Filtered where the texts are read, so that only the sample is shuffled.
+    sizes = small_side(save(rows.groupBy("lang").agg(F.count("*").alias("n")), "languages"))
     draw = F.pmod(F.xxhash64("text"), F.lit(1 << 30)) / (1 << 30)
-    sample = rows.join(sizes, "lang").where(draw * F.col("n") < SAMPLE).select("lang", "text")
+    sample = rows.join(sizes, "lang").where(draw * F.col("n") < SAMPLE).select("lang", "text").distinct()
     found = sample.groupBy("lang").applyInArrow(centres, "lang string, radius double, centroid array<float>").orderBy("lang").collect()
     return LanguageModel(idf, [r["lang"] for r in found],
                          np.array([r["centroid"] for r in found], np.float32).reshape(-1, DIMENSIONS),

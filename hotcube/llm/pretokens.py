@@ -13,8 +13,10 @@ from itertools import chain
 
 import numpy as np
 
-#: Chunks a worker remembers before its next batch starts afresh (about 300 bytes each).
-REMEMBERED = 400_000
+#: Chunks a worker remembers before it starts afresh (about 200 bytes each).
+REMEMBERED = 600_000
+#: Texts encoded together.
+TOGETHER = 1000
 
 # Latin-1 members of the Unicode classes that tokenizer patterns name.
 _CLASSES = {r"\p{L}": "A-Za-z\xaa\xb5\xba\xc0-\xd6\xd8-\xf6\xf8-\xff", r"\p{N}": "0-9\xb2\xb3\xb9\xbc-\xbe",
@@ -62,7 +64,6 @@ class Pretokens(dict):
     def restart(self) -> None:
         self.clear()
         self.new: list[str] = []
-        self.known: dict[str, list[int]] = {}
         self.flat = np.empty(0, np.uint32)
         self.lengths = np.empty(0, np.int64)
         self.starts = np.empty(0, np.int64)
@@ -75,18 +76,36 @@ class Pretokens(dict):
     def numbers(self, chunks: list[str]) -> np.ndarray:
         return np.fromiter(map(self.__getitem__, chunks), np.int32, len(chunks))
 
+    def _hold(self, numbers: list[int], lengths: np.ndarray, flat: np.ndarray) -> None:
+        self.starts[numbers] = np.cumsum(lengths) - lengths + len(self.flat)
+        self.lengths[numbers] = lengths
+        self.flat = np.concatenate((self.flat, flat))
+
     def settle(self) -> None:
-        """Encode the chunks met since the last call."""
-        if self.new:
-            known = self.known
-            cut = [self.split(chunk) for chunk in self.new]
-            fresh = list(dict.fromkeys(t for tokens in cut for t in tokens if t not in known))
-            known.update(zip(fresh, self.encode(fresh)))
-            found = [known[t[0]] if len(t) == 1 else [i for x in t for i in known[x]] for t in cut]
-            self.lengths = np.concatenate((self.lengths, np.fromiter(map(len, found), np.int64, len(found))))
-            self.flat = np.concatenate((self.flat, np.fromiter(chain.from_iterable(found), np.uint32)))
-            self.starts = np.cumsum(self.lengths) - self.lengths
-            self.new = []
+        """Find the ids of the chunks met since the last call. A chunk of
+        several pre-tokens joins theirs, which are held as chunks too."""
+        first = len(self) - len(self.new)
+        single, several, parts, counts = [], [], [], []
+        for number, chunk in enumerate(self.new[:], first):
+            cut = self.split(chunk)
+            if len(cut) == 1 and cut[0] == chunk:
+                single.append(number)
+            else:
+                several.append(number)
+                counts.append(len(cut))
+                parts += [self[token] for token in cut]
+        single += range(first + len(single) + len(several), len(self))
+        more = np.zeros(len(self) - len(self.starts), np.int64)
+        self.starts, self.lengths = np.concatenate((self.starts, more)), np.concatenate((self.lengths, more))
+        if single:
+            found = self.encode([self.new[i - first] for i in single])
+            self._hold(single, np.fromiter(map(len, found), np.int64, len(found)), np.fromiter(chain.from_iterable(found), np.uint32))
+        if several:
+            numbers = np.array(parts, np.int64)
+            ends = np.concatenate(([0], np.cumsum(self.lengths[numbers])))
+            cuts = np.concatenate(([0], np.cumsum(counts)))
+            self._hold(several, np.diff(ends[cuts]), self.ids(numbers))
+        self.new = []
 
     def ids(self, numbers: np.ndarray) -> np.ndarray:
         """The ids of a sequence of pre-tokens, joined."""

@@ -23,7 +23,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from hotcube.llm.pretokens import REMEMBERED, Pretokens, byte_characters, is_plain, latin_pattern
+from hotcube.llm.pretokens import REMEMBERED, TOGETHER, Pretokens, byte_characters, is_plain, latin_pattern
 
 WIDTHS = np.array([1, 2, 3, 4, 5, 6, 7, 8, 10, 12, 15, 20, 30, 60])
 COUNTS = 60 // WIDTHS
@@ -126,8 +126,12 @@ class LibraryEncoder:
         spelt = (t if t.isascii() else t.encode().decode("latin-1").translate(self.letters) for t in pretokens)
         return [[x.id for x in model.tokenize(t)] for t in spelt]
 
-    def encode(self, texts: list[str | None]) -> list[np.ndarray]:
+    def encode(self, texts: list[str | None]) -> Iterator[np.ndarray]:
         """Ids of each text; a null text has none."""
+        for at in range(0, len(texts), TOGETHER):
+            yield from self._encode(texts[at:at + TOGETHER])
+
+    def _encode(self, texts: list[str | None]) -> list[np.ndarray]:
         if len(self.table) > REMEMBERED:
             self.table.restart()
         found = []
