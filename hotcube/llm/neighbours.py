@@ -22,7 +22,7 @@ from hotcube.llm.tables import save
 #: Orderings, coordinates per curve, and bits per coordinate.
 CURVES, COORDINATES, BITS = 6, 6, 5
 #: Key ranges of each ordering, and how many a query visits on each side of its own.
-RANGES, REACH = 16, 2
+RANGES, REACH = 16, 3
 #: Vectors and queries that meet in one task; larger ranges are dealt into blocks.
 BLOCK = 16_384
 
