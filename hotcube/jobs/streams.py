@@ -13,13 +13,15 @@ from hotcube.session import scratch_path
 from hotcube.streaming import cells as st
 
 
-TRIPS_FILE = "yellow_trips.parquet"
+def trips_path(tables_dir: str) -> str:
+    """A pattern that matches the table alone, be it one file or a folder of them."""
+    return f"{tables_dir}/yellow_trips.parque[t]"
 
 
 def cell_counts_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream the trips into the count cube; late rows count. Returns the cube."""
     run = scratch_path(spark, "cell-counts-stream")
-    st.cell_counts_stream(spark, tables_dir, f"{run}/counts", f"{run}/state", file_glob=TRIPS_FILE)
+    st.cell_counts_stream(spark, trips_path(tables_dir), f"{run}/counts", f"{run}/state")
     return st.read_cell_counts(spark, f"{run}/counts")
 
 
@@ -27,7 +29,7 @@ def hotspots_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream the trips, re-ranking the top 50 after each micro-batch. Returns
     the latest ranking."""
     run = scratch_path(spark, "hotspots-stream")
-    st.hotspots_stream(spark, tables_dir, f"{run}/rankings", f"{run}/state", file_glob=TRIPS_FILE)
+    st.hotspots_stream(spark, trips_path(tables_dir), f"{run}/rankings", f"{run}/state")
     return st.read_latest(spark, f"{run}/rankings")
 
 
@@ -35,5 +37,5 @@ def daily_hotspots_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream the trips and emit each day's top 50 once a one-day watermark
     closes it. Returns every day emitted."""
     run = scratch_path(spark, "daily-hotspots-stream")
-    st.daily_hotspots_stream(spark, tables_dir, f"{run}/days", f"{run}/state", file_glob=TRIPS_FILE)
+    st.daily_hotspots_stream(spark, trips_path(tables_dir), f"{run}/days", f"{run}/state")
     return st.read_appended(spark, f"{run}/days")

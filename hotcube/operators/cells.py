@@ -115,12 +115,6 @@ def decode_cell_ids(ids: DataFrame, grid: Grid = STANDARD_GRID, column: str = "c
                             "y": labels.cell_y(F.col(column), grid.ny)})
 
 
-def label_cells(cells: DataFrame, grid: Grid = STANDARD_GRID) -> DataFrame:
-    """Add ``lat_cell, lon_cell``: the south-west corner in label units."""
-    lat, lon = labels.standard_labels(F.col("x"), F.col("y"), grid)
-    return cells.withColumns({"lat_cell": lat, "lon_cell": lon})
-
-
 def occupied_space_labels(cube: DataFrame, grid: Grid = STANDARD_GRID) -> DataFrame:
     """One row per space cell occupied on at least one day, with its label."""
     cells = clip_to_grid(cube, grid).select("x", "y").distinct()

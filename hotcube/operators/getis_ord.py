@@ -101,7 +101,7 @@ def getis_ord_sparse(cube: DataFrame, grid: Grid, mom: mo.Moments) -> DataFrame:
 def z_fitted(local_sum: Column, w: Column, cells: Column, m: Column, s: Column) -> Column:
     """The fitted job's Gi*: ``r = (n * W - W^2) div (n - 1)``, then
     ``(L - m * W) / (s * sqrt(r))``; null when ``s = 0`` or ``r <= 0``."""
-    r = F.when(cells > 1, mo.wide_div((cells * w - w * w).cast(mo.WIDE), (cells - 1).cast(mo.WIDE)))
+    r = F.when(cells > 1, mo.wide_div((cells * w - w * w).cast(mo.WIDE), (cells - 1).cast(mo.WIDE)).cast("long"))
     num = local_sum - m * w
     return F.when((s > 0) & (r > 0), num / (s * F.sqrt(r.cast("double")))).cast("double")
 

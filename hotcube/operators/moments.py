@@ -49,16 +49,18 @@ class Moments:
 
 def standard_moments(cube: DataFrame, grid: Grid = STANDARD_GRID) -> Moments:
     """Moments over all ``grid`` cells (the cube clipped to the grid)."""
-    row = global_moments_standard(cube, grid).first()
-    return Moments(grid.n_cells, row["total"], row["total_sq"], row["mean"], row["sd"])
+    mean, sd = standard_mean_sd(F.col("total"), F.col("total_sq_wide"), grid.n_cells)
+    row = cube_sums(clip_to_grid(cube, grid)).select("*", mean.alias("mean"), sd.alias("sd")).first()
+    return Moments(grid.n_cells, row["total"], int(row["total_sq_wide"]), row["mean"], row["sd"])
 
 
 def fitted_moments_values(cube: DataFrame) -> Moments | None:
     """The fitted job's moments: ``mean`` is ``m`` (truncated) and ``sd`` is ``s``."""
-    row = global_moments_fitted(cube).first()
+    m, _, sd = fitted_moments(F.col("cells"), F.col("total"), F.col("total_sq_wide"))
+    row = cube_sums(cube).where(F.col("cells") > 0).select("*", m.alias("m"), sd.alias("s")).first()
     if row is None:
         return None
-    return Moments(row["n"], row["total"], row["total_sq"], row["m"], row["s"])
+    return Moments(row["cells"], row["total"], int(row["total_sq_wide"]), row["m"], row["s"])
 
 
 def standard_mean_sd(total: Column, total_sq: Column, n: int) -> tuple[Column, Column]:
@@ -96,12 +98,12 @@ def global_moments_real(cube: DataFrame) -> DataFrame:
 
 
 def wide_div(a: Column, b: Column) -> Column:
-    """Exact truncating division of two ``decimal(38, 0)`` columns, as a long.
+    """Exact truncating division of two ``decimal(38, 0)`` columns, as another.
 
     The remainder is taken off first, so the decimal quotient is a whole
     number and no rounding of the fraction can carry into it.
     """
-    return ((a - a % b) / b).cast("long")
+    return ((a - a % b) / b).cast(WIDE)
 
 
 def fitted_moments(cells: Column, total: Column, total_sq: Column) -> tuple[Column, Column, Column]:
@@ -109,9 +111,9 @@ def fitted_moments(cells: Column, total: Column, total_sq: Column) -> tuple[Colu
     ``m = total div n``, ``sq_div_n = total_sq div n``,
     ``s = sqrt(sq_div_n - m^2)``."""
     n_wide = cells.cast(WIDE)
-    m = F.when(cells > 0, wide_div(total.cast(WIDE), n_wide))
+    m = F.when(cells > 0, wide_div(total.cast(WIDE), n_wide)).cast("long")
     sq = F.when(cells > 0, wide_div(total_sq.cast(WIDE), n_wide))
-    s = F.sqrt((sq - m * m).cast("double"))
+    s = F.sqrt((sq - m.cast(WIDE) * m.cast(WIDE)).cast("double"))
     return m, sq, s
 
 
@@ -122,4 +124,4 @@ def global_moments_fitted(cube: DataFrame) -> DataFrame:
     m, sq, sd = fitted_moments(F.col("cells"), F.col("total"), F.col("total_sq_wide"))
     return s.select(F.col("cells").alias("n"), "total",
                     F.col("total_sq_wide").cast("long").alias("total_sq"),
-                    m.alias("m"), sq.alias("sq_div_n"), sd.alias("s"))
+                    m.alias("m"), sq.cast("long").alias("sq_div_n"), sd.alias("s"))

@@ -15,8 +15,9 @@ def top_k(df: DataFrame, by: str, k: int = 50, ties: Sequence[str] = ("x", "y",
     ``orderBy(...).limit(k)`` plans as a per-task top-k plus one merge of
     at most ``k`` rows per task; the rank is numbered on those ``k`` rows.
     """
-    order = [F.desc_nulls_last(by), *[F.asc(c) for c in ties]]
-    # Nulls sort last, so they only reach the first k when fewer than k real
+    ranked = F.when(~F.isnan(F.col(by).cast("double")), F.col(by))
+    order = [ranked.desc_nulls_last(), *[F.asc(c) for c in ties]]
+    # Nulls and NaN sort last, so they only reach the first k when fewer than k real
     # values exist; dropping them after the limit keeps the (possibly costly)
     # score expression from being evaluated again in a pushed-down filter.
     best = df.orderBy(*order).limit(k)

@@ -32,9 +32,6 @@ from hotcube.operators.getis_ord import (best_empty_score, getis_ord_fitted, get
 from hotcube.operators.ranking import top_k
 from hotcube.session import materialize
 
-# Grids up to this many cells are scored densely without trying the sparse ranking.
-SPARSE_MIN_CELLS = 250_000
-
 RANKED_SCHEMA = T.StructType([
     T.StructField("rank", T.LongType()), T.StructField("lat_cell", T.LongType()),
     T.StructField("lon_cell", T.LongType()), T.StructField("t", T.LongType()),
@@ -77,22 +74,19 @@ def hotspots_from_cube(cube: DataFrame, grid: Grid = STANDARD_GRID, k: int = TOP
     materialize it first when it comes from a large scan).
 
     Cells with an empty neighbourhood all score at most the best empty score,
-    which depends only on the neighbourhood size. When at least ``k`` cells
-    with counts nearby score strictly above it (with a margin for rounding),
-    the ranking is taken from those cells alone and the dense grid is never
-    built; otherwise every grid cell is scored. Both give the same rows. The
-    check costs one small job, so it is only made for grids above
-    :data:`SPARSE_MIN_CELLS`; smaller grids are scored densely at once.
+    which depends only on the neighbourhood size. The cells with counts nearby
+    are ranked first. If the last of ``k`` rows scores strictly above the best
+    empty score (with a margin for rounding), no other cell can rank, and the
+    dense grid is never built; otherwise every grid cell is scored.
     """
     clipped = clip_to_grid(cube, grid)
     mom = mo.standard_moments(clipped, grid)
-    if grid.n_cells > SPARSE_MIN_CELLS:
-        best_empty = best_empty_score(grid, mom.mean, mom.sd)
-        if best_empty is not None:
-            sparse = getis_ord_sparse(clipped, grid, mom)
-            bar = best_empty + 1e-9 * abs(best_empty) + 1e-12
-            if sparse.where(F.col("z") > F.lit(bar)).count() >= k:
-                return rank_standard(sparse, grid, k)
+    best_empty = best_empty_score(grid, mom.mean, mom.sd)
+    if best_empty is not None:
+        ranked = materialize(rank_standard(getis_ord_sparse(clipped, grid, mom), grid, k))
+        bar = best_empty + 1e-9 * abs(best_empty) + 1e-12
+        if ranked.where(F.col("z") > F.lit(bar)).count() >= k:
+            return ranked
     return rank_standard(getis_ord_standard(cube, grid, mom), grid, k)
 
 
@@ -182,17 +176,6 @@ def hotspots_fitted(points: DataFrame, env: Envelope = STUDY_ENVELOPE, k: int =
     return best.select("rank", "x", "y", lat.alias("lat_cell"), lon.alias("lon_cell"), "t", "z")
 
 
-def fitted_scores(points: DataFrame, env: Envelope = STUDY_ENVELOPE) -> DataFrame:
-    """``x, y, t, v, local_sum, w, z`` for every occupied fitted-grid cell."""
-    spark = points.sparkSession
-    cube, grid = fitted_cube(points, env)
-    if cube is None:
-        return spark.createDataFrame([], "x bigint, y bigint, t bigint, v bigint, "
-                                         "local_sum bigint, w bigint, z double")
-    return getis_ord_fitted(materialize(cube), grid)
-
-
-
 def rank_hotspots(points: DataFrame, profile: str = "standard", env: Envelope = STUDY_ENVELOPE,
                   k: int = TOP_K) -> DataFrame:
     """The ``k`` hottest cells of ``points`` under either profile.

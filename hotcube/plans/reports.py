@@ -19,6 +19,7 @@ from hotcube.operators.envelope import filter_envelope, inside
 from hotcube.operators.neighborhood import scatter_sum
 from hotcube.operators.ranking import busiest_cell, top_k
 from hotcube.plans.hotspots import hotspots, hotspots_fitted
+from hotcube.session import materialize
 from hotcube.sources import lines as ln
 from hotcube.sources import sinks
 
@@ -33,7 +34,7 @@ def raw_lines(spark: SparkSession, input_path: str, lines_format: str = "text"
     (``None`` here).
     """
     if lines_format == "text":
-        return ln.read_text_lines(spark, input_path), ln.text_header(spark, input_path)
+        return ln.read_text_lines(spark, input_path), ln.text_header(spark, input_path) or ""
     return ln.read_lines(spark, input_path, lines_format), None
 
 
@@ -102,7 +103,7 @@ def densest_neighborhoods_job(spark: SparkSession, input_path: str, output_path:
     """:func:`densest_neighborhoods` of raw lines, written as one
     ``SpaceTimeValueTuple(x:X,y:Y,t:T,v:LOCAL_SUM)`` text record per cell in
     rank order."""
-    ranked = densest_neighborhoods(lines_points(spark, input_path, lines_format), k)
+    ranked = materialize(densest_neighborhoods(lines_points(spark, input_path, lines_format), k))
     records = ranked.orderBy("rank").coalesce(1).select(
         "rank", F.format_string(sinks.RECORD_FORMAT, "x", "y", "t", "local_sum").alias("value"))
     sinks.write_text(records, output_path)
@@ -130,8 +131,8 @@ def row_counts(lines: DataFrame) -> DataFrame:
     """Lines surviving each cleaning stage, counted in one pass:
     ``lines, data_lines, parsed, kept_closed, kept_open, kept_wide``."""
     header = ln.first_line(lines)
-    ok, _, lon, lat = ln.point_fields(F.col("value"))
-    checked = ln.evaluate_once(lines, [], is_data=~F.col("value").eqNullSafe(header),
+    ok, _, lon, lat = ln.point_fields(F.col("head"))
+    checked = ln.evaluate_once(ln.with_heads(lines, ["value"]), [], is_data=~F.col("value").eqNullSafe(header),
                                ok=ok, lon=lon, lat=lat)
     is_data = F.col("is_data")
     parsed = is_data & F.col("ok")

@@ -51,6 +51,11 @@ def checkpoint_root(spark: SparkSession) -> str:
             raise RuntimeError(
                 "spark.checkpoint.dir is not set; point it at a shared folder "
                 "(for example --conf spark.checkpoint.dir=hdfs:///tmp/hotcube)")
+        default = spark._jsc.hadoopConfiguration().get("fs.defaultFS", "file:///")
+        on_this_machine = (warehouse if ":" in warehouse else default).startswith("file:")
+        if on_this_machine and not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir is not set, and the warehouse folder "
+                               f"{warehouse} is local to each machine of the cluster")
         root = f"{warehouse.rstrip('/')}/_hotcube"
     return root.rstrip("/")
 

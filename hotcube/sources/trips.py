@@ -51,13 +51,8 @@ def read_trips(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFram
     raise ValueError(f"unknown trip format {fmt!r}")
 
 
-def trip_points(trips: DataFrame, end: tuple[str, str, str] = PICKUP,
-                keep_names: bool = False) -> DataFrame:
-    """Point events ``(ts, lon, lat)`` for one end of each trip.
-
-    With ``keep_names`` the time column keeps its trip-table name, which the
-    per-point outputs report.
-    """
+def trip_points(trips: DataFrame, end: tuple[str, str, str] = PICKUP) -> DataFrame:
+    """Point events ``(ts, lon, lat)`` for one end of each trip."""
     ts, lon, lat = end
-    return trips.select(F.col(ts).alias(ts if keep_names else "ts"),
+    return trips.select(F.col(ts).alias("ts"),
                         F.col(lon).alias("lon"), F.col(lat).alias("lat"))

@@ -22,7 +22,6 @@ stopped job resumes without losing or recounting rows.
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.errors import AnalysisException
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql import functions as F
 
@@ -31,6 +30,7 @@ from hotcube.operators.cells import CUBE_KEYS, count_by_cell
 from hotcube.operators.getis_ord import getis_ord_by_step
 from hotcube.operators.ranking import top_k_per_group
 from hotcube.plans.hotspots import hotspots_from_cube, standard_cells
+from hotcube.session import materialize
 from hotcube.sources.trips import trip_points
 
 
@@ -95,10 +95,9 @@ def cell_counts_stream(spark: SparkSession, source: str, sink: str, checkpoint:
 
 
 def _read_epochs(spark: SparkSession, folder: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(folder)
-    except AnalysisException:
-        return None
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    exists = path.getFileSystem(spark._jsc.hadoopConfiguration()).exists(path)
+    return spark.read.parquet(folder) if exists else None
 
 
 def read_cell_counts(spark: SparkSession, sink: str) -> DataFrame:
@@ -131,7 +130,7 @@ def hotspots_stream(spark: SparkSession, source: str, sink: str, checkpoint: str
     counts = count_by_cell(standard_cells(trip_points(trips), grid, STUDY_ENVELOPE))
 
     def write_ranking(batch: DataFrame, epoch: int) -> None:
-        hotspots_from_cube(batch, grid, k).write.mode("overwrite").parquet(_epoch_path(sink, epoch))
+        hotspots_from_cube(materialize(batch), grid, k).write.mode("overwrite").parquet(_epoch_path(sink, epoch))
 
     return _run(counts.writeStream.outputMode("complete").foreachBatch(write_ranking),
                 checkpoint, available_now)

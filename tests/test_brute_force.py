@@ -120,11 +120,9 @@ def test_sparse_ranking_equals_dense_ranking(spark, seed, nx, ny, nt, fill, k):
 
 
 def test_sparse_ranking_on_a_large_grid(spark):
-    """A grid above the sparse threshold: the shortcut is taken and agrees
-    with dense scoring."""
-    from hotcube.plans import hotspots as hs
+    """Few cells of a large grid have counts nearby: the shortcut is taken and
+    agrees with dense scoring."""
     grid = Grid(x0=0.0, y0=0.0, scale=100, nx=300, ny=30, nt=31)
-    assert grid.n_cells > hs.SPARSE_MIN_CELLS
     cube = random_cube(11, 20, 10, 5, 0.4)
     df = spark.createDataFrame([(x + 100, y + 10, t + 10, v) for (x, y, t), v in cube.items()], CUBE)
     got = [tuple(r) for r in hotspots_from_cube(df, grid, 20).collect()]

@@ -3,9 +3,12 @@ Python runs per row, no cross product, and top-k never sorts everything."""
 
 from __future__ import annotations
 
+from hotcube.grid import STANDARD_GRID
 from hotcube.jobs import tallies as jt
 from hotcube.jobs import trips as jy
 from hotcube.operators.envelope import filter_envelope
+from hotcube.operators.getis_ord import getis_ord_sparse, getis_ord_standard
+from hotcube.operators.moments import standard_moments
 from hotcube.plans import hotspots as hs
 from hotcube.sources.trips import trip_points
 
@@ -33,17 +36,27 @@ def test_count_scan_is_pruned_and_filtered(spark, sf001):
     assert not any(f in text for f in FORBIDDEN)
 
 
+def rankings(spark, tables_dir):
+    """The top-k plans of a ranking, before its few rows are saved: from cells
+    with counts nearby, and from every cell."""
+    cube = jt.cube(spark, tables_dir)
+    moments = standard_moments(cube)
+    return [hs.rank_standard(getis_ord_sparse(cube, STANDARD_GRID, moments)),
+            hs.rank_standard(getis_ord_standard(cube, STANDARD_GRID, moments))]
+
+
 def test_scoring_plan_has_no_cross_product_or_python(spark, sf001):
-    for df in (jy.hotspots_trips(spark, sf001), jt.getis_ord_standard(spark, sf001),
+    for df in (*rankings(spark, sf001), jy.hotspots_trips(spark, sf001), jt.getis_ord_standard(spark, sf001),
                jy.getis_ord_compat(spark, sf001), jy.hotspot_map(spark, sf001)):
         text = plan(df)
         assert not any(f in text for f in FORBIDDEN), text
 
 
 def test_top_k_is_a_bounded_sort(spark, sf001):
-    text = plan(jy.hotspots_trips(spark, sf001))
-    assert "TakeOrderedAndProject" in text
-    assert "Sort [" not in text.split("TakeOrderedAndProject")[1]
+    for df in rankings(spark, sf001):
+        text = plan(df)
+        assert "TakeOrderedAndProject" in text
+        assert "Sort [" not in text.split("TakeOrderedAndProject")[1]
 
 
 def test_tally_merge_spreads_a_hot_cell(spark, sf001):
