@@ -9,7 +9,6 @@ language; a text closer to none than the radius of that language is rejected.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -27,7 +26,6 @@ CENTROIDS = 4
 SAMPLE = 1500
 UNKNOWN = "und"
 
-_LETTER = re.compile(r"[^\W\d_]")
 _BLANK = bytes(b if chr(b).isalpha() or b > 127 else 32 for b in range(256))
 
 
@@ -121,7 +119,7 @@ def predict(docs: DataFrame, model: LanguageModel) -> DataFrame:
         for batch in batches:
             texts = batch["text"].to_pylist()
             langs, scores, far = [UNKNOWN] * len(texts), np.zeros(len(texts)), np.ones(len(texts), bool)
-            known = [i for i, t in enumerate(texts) if names and t and _LETTER.search(t)]
+            known = [i for i, t in enumerate(texts) if names and t and any(map(str.isalpha, t))]
             for at in range(0, len(known), 128):
                 rows = np.array(known[at:at + 128])
                 near = vectors([texts[i] for i in rows], model.idf) @ model.centroids.T

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hotcube.llm.tables import save
+from hotcube.llm.tables import save, small_side
 from hotcube.llm.text import window_hashes
 
 #: The least spread of each share, so that a group of identical values still
@@ -100,7 +100,8 @@ def quality_verdicts(docs: DataFrame) -> DataFrame:
     ``doc_id``, ``text``, ``lang`` and ``source`` are ignored.
     """
     signals = save(quality_signals(docs), "signals")
-    judged = signals.join(adaptive_limits(signals), ["lang", "source"])
+    # Few rows, so a source that holds most documents is not shuffled into one task.
+    judged = signals.join(small_side(save(adaptive_limits(signals), "limits")), ["lang", "source"])
     in_range = F.lit(True)
     for c in SPREADS:
         in_range = in_range & (F.col(c) <= F.col(f"{c}_limit"))

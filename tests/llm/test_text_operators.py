@@ -126,7 +126,7 @@ def test_language_of_held_out_texts(spark):
     model = language.fit(docs.where("doc_id < 40"))
     found = language.predict(docs.where("doc_id >= 40"), model).collect()
     assert all(r["lang_pred"] == ("fr" if r["doc_id"] % 2 else "en") and not r["rejected"] for r in found)
-    odd = {r["doc_id"]: r["lang_pred"] for r in language.predict(table(spark, [None, "12 !", "the road"]), model).collect()}
+    odd = {r["doc_id"]: r["lang_pred"] for r in language.predict(table(spark, [None, "12 ½² !", "the road"]), model).collect()}
     assert odd == {0: "und", 1: "und", 2: "en"}
     assert language.predict(docs, language.fit(docs.limit(0))).where("lang_pred != 'und'").isEmpty()
 
