@@ -59,13 +59,21 @@ def test_open_envelope_drops_edges(spark):
     assert filter_envelope(points(spark, rows), OPEN_ENVELOPE).count() == 1
 
 
-def test_dropoffs_ignore_rows_without_a_dropoff(spark, sf0001):
+def test_dropoffs_ignore_rows_without_a_dropoff(spark, sf0001, tmp_path):
     trips = jy.trips(spark, sf0001)
-    with_nulls = trips.withColumn("tpep_dropoff_datetime",
-                                  F.when(F.col("vendorid") == 1, None).otherwise(F.col("tpep_dropoff_datetime")))
-    assert jy.hotspots_dropoff(spark, sf0001).count() > 0
-    pts = trip_points(with_nulls, DROPOFF).where(F.col("ts").isNotNull())
-    assert hs.hotspots(pts).count() > 0
+    ended = F.col("vendorid") == 1
+    trips.where(ended).write.parquet(str(tmp_path / "ended" / "yellow_trips.parquet"))
+    open_ended = trips.withColumn("tpep_dropoff_datetime", F.when(ended, F.col("tpep_dropoff_datetime")))
+    open_ended.write.parquet(str(tmp_path / "all" / "yellow_trips.parquet"))
+    found, expected = (jy.hotspots_dropoff(spark, str(tmp_path / d)).orderBy("rank").collect() for d in ("all", "ended"))
+    assert len(found) == 50 and found == expected
+
+
+def test_persistence_of_hand_made_hot_cells(spark):
+    days = {(3, 4): [2, 3, 4, 9, 10], (7, 1): [0], (7, 2): [5, 7, 9]}
+    rows = [(x, y, 4050 + y, x - 7425, t) for (x, y), hot in days.items() for t in hot]
+    found = hs.hotspot_persistence(spark.createDataFrame(rows, "x long, y long, lat_cell long, lon_cell long, t long"))
+    assert sorted(tuple(r)[-3:] for r in found.collect()) == [(1, 1, 0), (3, 1, 5), (5, 3, 2)]
 
 
 def test_csv_trips_read_with_the_fixed_schema(spark, sf0001, scratch_dir):
