@@ -35,8 +35,16 @@ def known_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Dat
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep one document of each group of near duplicates."""
-    return _without(docs, near_duplicates(docs, threshold=85).where("not kept"))
+    """Keep one document of each group of near duplicates, and one of rows
+    that repeat both ``doc_id`` and text."""
+    found = save(near_duplicates(docs, threshold=85), "groups")
+    kept = _without(docs, found.where("not kept"))
+    repeated = save(found.where("kept and doc_id is not null").groupBy("doc_id").count().where("count > 1").select("doc_id"), "repeated")
+    if repeated.isEmpty():
+        return kept
+    repeated = small_side(repeated)
+    once = kept.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"]).select(*docs.columns)
+    return kept.join(repeated, "doc_id", "left_anti").select(*docs.columns).unionByName(once)
 
 
 def without_private_data(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
