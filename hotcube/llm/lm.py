@@ -6,6 +6,11 @@ the sum over all its segmentations, by a forward recursion in log space, and a
 document's is the product over its words and one end symbol. Nothing is
 decided by the single best segmentation.
 
+A word seen in training also has an edge of its own across the whole lattice.
+Edges of that kind share their mass with the subwords by the rule of Witten
+and Bell ("The zero-frequency problem", 1991): the more distinct words the
+training texts hold for their length, the more the subwords count.
+
 Each distinct word is scored once for the whole corpus. Documents are dealt
 into chunks of bounded size; a chunk's distinct words meet the word table in
 one join and come back as the dictionary with which the chunk is summed up.
@@ -27,6 +32,7 @@ from hotcube.llm.tables import save
 #: Bytes of text in a chunk, on average; a longer document is a chunk's main part.
 CHUNK_BYTES = 24_000_000
 START = "▁"
+LOG_2 = math.log10(2)
 
 
 class Lattice:
@@ -87,8 +93,8 @@ def document_scores(docs: DataFrame, vocabulary: bytes, training) -> DataFrame:
     learn from. Tokens are the words, lower-cased in ASCII, and one end per
     document, so a null or empty text has one token. ``base_score`` is the
     log10 probability under smoothed word counts, ``score`` that under the
-    subword lattice. A row without a ``doc_id`` is held out. Other columns are
-    ignored.
+    lattice of learnt words and subwords. A row without a ``doc_id`` is held
+    out. Other columns are ignored.
     """
     docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).withColumn("train", F.coalesce(training, F.lit(False)))
     size, ends = docs.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0)), F.count_if(F.col("train"))).first()
@@ -109,6 +115,12 @@ def document_scores(docs: DataFrame, vocabulary: bytes, training) -> DataFrame:
     n_words, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count_if(F.col("n") > 0)).first()
     total, kinds = n_words + ends, distinct + (ends > 0)
     base = lambda n: np.log10((n + 0.5) / (total + 0.5 * (kinds + 1)))
+
+    def with_own_edge(n: np.ndarray, subwords: np.ndarray) -> np.ndarray:
+        """Log10 of ``(n + (kinds + 1) * 10**subwords) / (total + kinds + 1)``."""
+        own = np.where(n > 0, np.log10(np.maximum(n, 1)), -np.inf)
+        return np.logaddexp2(own / LOG_2, (subwords + np.log10(kinds + 1)) / LOG_2) * LOG_2 - np.log10(total + kinds + 1)
+
     lattice, end_score = fit_pieces(words, ends, vocabulary)
 
     def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -119,13 +131,13 @@ def document_scores(docs: DataFrame, vocabulary: bytes, training) -> DataFrame:
     def add_up(texts: pa.Table, words: pa.Table) -> pa.Table:
         place = {w: i for i, w in enumerate(words["word"].cast(pa.binary()).to_pylist())}
         counts = words["n"].to_numpy()
-        plain, lattice_scores = base(counts), words["log_p"].to_numpy()
+        plain, lattice_scores = base(counts), with_own_edge(counts, words["log_p"].to_numpy())
         rows = []
         for text in texts["text"].cast(pa.binary()).to_pylist():
             found = (text or b"").lower().split()
             at = np.fromiter(map(place.__getitem__, found), np.int64, len(found))
             rows.append((len(found) + 1, int((counts[at] > 0).sum()) + (ends > 0), float(plain[at].sum() + base(ends)),
-                         float(lattice_scores[at].sum() + end_score)))
+                         float(lattice_scores[at].sum() + with_own_edge(ends, end_score))))
         tokens, known, plainly, marginal = zip(*rows) if rows else ((), (), (), ())
         return pa.table({"doc_id": texts["doc_id"], "held_out": pa.array([not t for t in texts["train"].to_pylist()], pa.bool_()),
                          "n_tokens": pa.array(tokens, pa.int64()), "n_known": pa.array(known, pa.int64()),

@@ -41,3 +41,9 @@ def test_stages_before_the_last_keep_the_columns(spark, documents):
         assert stage(spark, documents.limit(0), "").isEmpty(), name
     text = {r["doc_id"]: r["text"] for r in docs.collect()}
     assert text[36].endswith("write to [EMAIL]") and text[5] == prose(5)
+
+
+def test_repeated_rows_stay_once(spark, documents):
+    docs = documents.where("doc_id < 10").unionAll(documents.where("doc_id in (3, 7)"))
+    kept = corpus_pipeline.one_of_each(spark, docs, "").collect()
+    assert sorted(r["doc_id"] for r in kept) == [*range(10)]

@@ -199,6 +199,15 @@ def test_document_scores_match_counts(spark):
         assert (rows[i]["n_tokens"], rows[i]["n_known"], rows[i]["train_tokens"]) == (len(own), sum(w in train for w in own), len(train))
 
 
+def test_learnt_words_have_an_edge_of_their_own(spark):
+    texts = ["stone"] * 30 + ["river"] * 10 + ["stone", "river", "zzqx"]
+    rows = lm.document_scores(table(spark, texts), tokenizer("piece_bpe_32k.model"), F.col("doc_id") < 40).collect()
+    score = {texts[r["doc_id"]]: r["score"] for r in rows if r["held_out"]}
+    # 80 training tokens, half of them ends, and three kinds share their mass with the subwords.
+    assert 30 / 84 * 40 / 84 < 10 ** score["stone"] < 34 / 84 * 44 / 84
+    assert score["stone"] > score["river"] > score["zzqx"]
+
+
 def test_empty_tables(spark):
     docs = table(spark, ["x"]).limit(0)
     assert near_dups.near_duplicates(docs).isEmpty() and quality.quality_verdicts(docs).isEmpty()
