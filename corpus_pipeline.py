@@ -35,9 +35,9 @@ def known_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Dat
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep one document of each group of near duplicates, and one of rows
-    that repeat both ``doc_id`` and text."""
-    found = save(near_duplicates(docs, threshold=85), "groups")
+    """Keep one document of each group of near duplicates, linked at a
+    similarity of 0.80, and one of rows that repeat both ``doc_id`` and text."""
+    found = save(near_duplicates(docs, threshold=80), "groups")
     kept = _without(docs, found.where("not kept"))
     repeated = save(found.where("kept and doc_id is not null").groupBy("doc_id").count().where("count > 1").select("doc_id"), "repeated")
     if repeated.isEmpty():

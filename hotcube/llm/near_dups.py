@@ -35,12 +35,12 @@ from hotcube.llm.tables import save, small_side
 from hotcube.llm.text import mix, window_hashes
 from hotcube.operators.components import connected_components
 
-REGISTERS, BANDS, BAND_SIZE = 160, 40, 8
+REGISTERS, BANDS, BAND_SIZE = 160, 40, 6
 BASE, TOP = 1.02, 2**16 - 2
 #: Weight of a block: a document counts its shingles and a fixed 500.
 BLOCK = 2_000_000
-#: Estimates this far below the threshold (four standard errors) are ruled out.
-MARGIN = 0.12
+#: Estimates this far below the threshold (four standard errors at 0.80) are ruled out.
+MARGIN = 0.13
 
 _rng = np.random.default_rng(7)
 _FACTORS = _rng.integers(0, 2**63, REGISTERS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)

@@ -47,3 +47,11 @@ def test_repeated_rows_stay_once(spark, documents):
     docs = documents.where("doc_id < 10").unionAll(documents.where("doc_id in (3, 7)"))
     kept = corpus_pipeline.one_of_each(spark, docs, "").collect()
     assert sorted(r["doc_id"] for r in kept) == [*range(10)]
+
+
+def test_copies_at_four_fifths_are_dropped(spark):
+    # Made-up words; two changed ones leave 106 of 126 five-word runs in common.
+    words = [f"w{i}" for i in range(120)]
+    copy = ["changed" if i in (40, 80) else w for i, w in enumerate(words)]
+    docs = spark.createDataFrame([(1, " ".join(words)), (2, " ".join(copy)), (3, prose(3))], "doc_id long, text string")
+    assert sorted(r["doc_id"] for r in corpus_pipeline.one_of_each(spark, docs, "").collect()) == [1, 3]
