@@ -17,8 +17,8 @@ keeps its smallest ``doc_id``.
    than :data:`BLOCK` are compared block by block, so no task holds more than
    two blocks, and only links that join two groups leave a task.
 
-A linked pair shares no band, and is missed, with a probability of about 1e-5
-at a similarity of 0.85, and less above.
+A linked pair shares no band, and is missed, with a probability of about 3e-6
+at a similarity of 0.85 and 1.5e-4 at 0.80, and less above.
 """
 
 from __future__ import annotations

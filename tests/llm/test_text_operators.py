@@ -111,6 +111,15 @@ def test_near_duplicates_match_all_pairs(spark):
     assert [found[i]["n_shingles"] for i in range(len(texts))] == [len(s) for s in sets]
 
 
+@pytest.mark.parametrize("similarity, most", [(0.85, 2e-5), (0.80, 4e-4)])
+def test_linked_pairs_share_a_band(similarity, most):
+    rng, missed, n = np.random.default_rng(3), 0, 400_000
+    for _ in range(8):
+        equal = rng.random((near_dups.REGISTERS, n // 8), dtype=np.float32) < similarity
+        missed += (~np.any([equal[picks].all(axis=0) for picks in near_dups._PICKS], axis=0)).sum()
+    assert missed <= most * n
+
+
 def test_quality_rules(spark):
     texts = [prose(i, 60) for i in range(40)] + ["%%% ".join(prose(9, 60).split()), "a b c d e " * 20, None, "few words"]
     found = {r["doc_id"]: r for r in quality.quality_verdicts(table(spark, texts)).collect()}
