@@ -4,8 +4,11 @@ Built from DataFrame functions and Spark's own gradient-boosted trees, so no
 Python runs on the executors. Patterns for emails, IP addresses, payment cards
 and phone numbers are always redacted. Two wide generators propose further
 spans, which may overlap: opaque runs of characters with a digit, and groups of
-digits. Boosted trees score each by its format and by what stands before it,
-and those above a calibrated threshold are redacted as well.
+digits, both as whole runs and as the single phone and card numbers within a
+run. They read the text without the spans of the exact kinds, so that a number
+beside an IP address is proposed by itself. Boosted trees score each by its
+format and by what stands before it, and those above a calibrated threshold are
+redacted as well.
 
 The trees learn from spans whose nature is certain: those that a base kind
 covers, that follow a word such as ``password``, or that start like a known
@@ -37,6 +40,17 @@ GENERATORS = {
     "secret": r"(?<![A-Za-z0-9_+/-])(?=[A-Za-z_+/-]{0,60}[0-9])[A-Za-z0-9_+/-]{8,}+",
     "number": r"(?<![0-9])[0-9](?:[\x20().-]{0,2}[0-9]){6,}+",
 }
+#: Single numbers that further digits precede or follow in a run, so that the
+#: run as a whole looks like neither. They may overlap.
+LONG_RUN = r"[0-9](?:[\x20().-]{0,2}[0-9]){10,}"
+_PHONES = (r"(?:[0-9]{1,3}[\x20.-]?\(?)?[0-9]{3}\)?[\x20.-]?[0-9]{3}[\x20.-]?[0-9]{4}",
+           r"(?:[0-9]{2,3}[\x20.-])?[0-9]{1,2}(?:[\x20.-][0-9]{2}){4}",
+           r"(?:[0-9]{1,3}[\x20.-])?[0-9]{2,4}(?:[\x20.-][0-9]{3,4}){2}")
+_CARDS = tuple(rf"[0-9](?:[\x20-]?[0-9]){{{n - 1}}}" for n in range(16, 20))
+WITHIN_RUN = [(kind, rf"(?<![0-9])(?=({one})(?![0-9]))(?:(?<=[0-9][\x20().-]{{1,2}})|(?={one}[\x20().-]{{1,2}}[0-9]))")
+              for kind, shapes in (("phone", _PHONES), ("card", _CARDS)) for one in shapes]
+#: Stands for each character that an exact kind covers; no pattern matches it.
+COVER = "\0"
 #: Words that name a secret before its value, and prefixes of access keys.
 NAMED = r"(?i)(?:password|passwd|pwd|secret|token|api[_-]?key)[\x20]*[=:][\x20]*[\"']?$"
 KEY_PREFIXES = r"^(?:AKIA|ASIA|ghp_|gho_|sk_live_|xoxb-|xoxp-)"
@@ -50,16 +64,22 @@ TREES, DEPTH = 8, 3
 Span = "array<struct<start int, end int, value string, before string>>"
 
 
-def find(text: Column, pattern: str) -> Column:
+def find(text: Column, pattern: str, overlapping: bool = False) -> Column:
     """Leftmost, non-overlapping matches with their code-point offsets: the
-    gaps between matches and the matches themselves are laid end to end."""
-    value, gap = F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), F.split(text, pattern, -1)
+    gaps between matches and the matches themselves are laid end to end.
+
+    An ``overlapping`` pattern matches no characters but looks ahead at its
+    first group, the value. A space before the text keeps the first gap, which
+    ``split`` leaves out if it is empty.
+    """
+    text = F.concat(F.lit(" "), text) if overlapping else text
+    value, gap = F.regexp_extract_all(text, F.lit(pattern), F.lit(int(overlapping))), F.split(text, pattern, -1)
     def step(done: Column, x: Column) -> Column:
         start = done["at"] + F.length(x["gap"])
         end = start + F.coalesce(F.length(x["value"]), F.lit(0))
         span = F.struct(start.alias("start"), end.alias("end"), x["value"].alias("value"), F.right(x["gap"], F.lit(CONTEXT)).alias("before"))
-        return F.struct(end.alias("at"), F.when(x["value"].isNull(), done["spans"]).otherwise(F.concat(done["spans"], F.array(span))).alias("spans"))
-    empty = F.struct(F.lit(0).alias("at"), F.array().cast(Span).alias("spans"))
+        return F.struct((start if overlapping else end).alias("at"), F.when(x["value"].isNull(), done["spans"]).otherwise(F.concat(done["spans"], F.array(span))).alias("spans"))
+    empty = F.struct(F.lit(-int(overlapping)).alias("at"), F.array().cast(Span).alias("spans"))
     return F.aggregate(F.arrays_zip(gap.alias("gap"), value.alias("value")), empty, step, lambda done: done["spans"])
 
 
@@ -80,20 +100,54 @@ def base_spans(text: Column, kind: str) -> Column:
     return F.when(needed, F.filter(find(text, PATTERNS[kind]), lambda s: _valid(kind, s["value"]))).otherwise(F.array().cast(Span))
 
 
-def span_table(docs: DataFrame, keep_text: bool = False) -> DataFrame:
-    """``doc_id`` with one array of spans per kind and generator. Proposed
-    spans carry ``known``: whether a base kind covers a part of them."""
+def candidates(text: Column, generator: str) -> Column:
+    """The spans that a generator proposes."""
+    none = F.array().cast(Span)
+    spans = F.when(text.rlike("[0-9]"), find(text, GENERATORS[generator])).otherwise(none)
+    if generator != "number":
+        return spans
+
+    def single(kind: str, pattern: str) -> Column:
+        return F.filter(find(text, pattern, overlapping=True), lambda s: _valid(kind, s["value"]))
+    within = F.array_distinct(F.concat(*(single(*x) for x in WITHIN_RUN)))
+    return F.concat(spans, F.when(text.rlike(LONG_RUN), within).otherwise(none))
+
+
+def replaced(text: Column, spans: Column, mark) -> Column:
+    """``text`` with ``mark(span, start)`` in place of each of the sorted
+    ``spans``; ``start`` is later than the span's if an earlier one overlaps."""
+    def step(done: Column, s: Column) -> Column:
+        start = F.greatest(s["start"], done["at"])
+        gap = F.substring(text, done["at"] + 1, start - done["at"])
+        return F.when(s["end"] <= done["at"], done).otherwise(
+            F.struct(s["end"].alias("at"), F.concat(done["parts"], F.array(gap, mark(s, start))).alias("parts")))
+    begin = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("parts"))
+    return F.aggregate(spans, begin, step, lambda done: F.concat(
+        F.array_join(done["parts"], ""), F.substring(text, done["at"] + 1, F.length(text))))
+
+
+def with_base_spans(rows: DataFrame) -> DataFrame:
+    """``rows`` with the spans of each exact kind, all of them as ``covered``,
+    and as ``open`` the text in which :data:`COVER` hides them."""
+    rows = rows.select("*", *(base_spans(F.col("text"), k).alias(k) for k in PATTERNS)).withColumn("covered", F.array_sort(F.concat(*PATTERNS)))
+    hidden = replaced(F.col("text"), F.col("covered"), lambda s, start: F.repeat(F.lit(COVER), s["end"] - start))
+    return rows.withColumn("open", F.when(F.size("covered") > 0, hidden).otherwise(F.col("text")))
+
+
+def span_table(docs: DataFrame) -> DataFrame:
+    """``doc_id`` with one array of spans per kind and generator. Spans with
+    ``known`` touch one of an exact kind and only serve to learn from; the
+    others lie in the rest of the text."""
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
-    found = docs.select(F.col("doc_id").cast("long"), text.alias("text"))
-    found = found.select("doc_id", "text", *(base_spans(F.col("text"), k).alias(k) for k in PATTERNS))
-    covered = F.concat(*PATTERNS)
+    found = with_base_spans(docs.select(F.col("doc_id").cast("long"), text.alias("text")))
 
-    def proposed(pattern: str) -> Column:
-        spans = F.when(F.col("text").rlike("[0-9]"), find(F.col("text"), pattern)).otherwise(F.array().cast(Span))
-        return F.transform(spans, lambda s: s.withField("known", F.exists(
-            F.col("covered"), lambda b: (b["start"] < s["end"]) & (s["start"] < b["end"]))))
-    return found.withColumn("covered", covered).select(
-        "doc_id", *(["text"] if keep_text else []), *PATTERNS, *(proposed(p).alias(g) for g, p in GENERATORS.items()))
+    def proposed(generator: str) -> Column:
+        touching = F.filter(candidates(F.col("text"), generator), lambda s: F.exists(
+            F.col("covered"), lambda b: (b["start"] < s["end"]) & (s["start"] < b["end"])))
+        label = lambda spans, known: F.transform(spans, lambda s: s.withField("known", F.lit(known)))
+        free = label(candidates(F.col("open"), generator), False)
+        return F.when(F.size("covered") > 0, F.concat(label(touching, True), free)).otherwise(free)
+    return found.select("doc_id", *PATTERNS, *(proposed(g).alias(g) for g in GENERATORS))
 
 
 def features(span: Column) -> dict[str, Column]:
@@ -151,7 +205,7 @@ def fit(spans: DataFrame) -> SpanModel:
 
 
 def selected(model: SpanModel, generator: str) -> Column:
-    """Proposed spans that the model redacts and no base kind touches."""
+    """Proposed spans outside those of the exact kinds that the model redacts."""
     return F.filter(F.col(generator), lambda s: ~s["known"] & model.selects(s))
 
 
@@ -185,24 +239,13 @@ def redact(docs: DataFrame) -> DataFrame:
     model = fit(save(span_table(docs), "spans"))
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
     row = docs.select(F.struct("*").alias("row"), F.col("doc_id"), text.alias("text"))
-    spans = row.select("row", "text", *(base_spans(F.col("text"), k).alias(k) for k in PATTERNS)).withColumn("covered", F.concat(*PATTERNS))
-
-    def proposed(generator: str) -> Column:
-        found = F.when(F.col("text").rlike("[0-9]"), find(F.col("text"), GENERATORS[generator])).otherwise(F.array().cast(Span))
-        return F.filter(found, lambda s: ~F.exists(F.col("covered"), lambda b: (b["start"] < s["end"]) & (s["start"] < b["end"])) & model.selects(s))
-    spans = spans.select("row", "text", *PATTERNS, *(proposed(g).alias(g) for g in GENERATORS))
+    spans = with_base_spans(row.select("row", "text")).select("row", "text", *PATTERNS, *(
+        F.filter(candidates(F.col("open"), g), model.selects).alias(g) for g in GENERATORS))
 
     def marks(kind: str) -> Column:
         return F.transform(kind, lambda s: F.struct(
-            s["start"].alias("start"), s["end"].alias("end"), F.lit(f"[{kind.upper()}]").alias("mark")))
+            s["start"].alias("start"), (-s["end"]).alias("longest"), s["end"].alias("end"), F.lit(f"[{kind.upper()}]").alias("mark")))
     marked = F.array_sort(F.concat(*map(marks, [*PATTERNS, *GENERATORS])))
-
-    def step(done: Column, s: Column) -> Column:
-        gap = F.substring(F.col("text"), done["at"] + 1, F.greatest(s["start"] - done["at"], F.lit(0)))
-        return F.when(s["end"] <= done["at"], done).otherwise(
-            F.struct(s["end"].alias("at"), F.concat(done["parts"], F.array(gap, s["mark"])).alias("parts")))
-    begin = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("parts"))
-    cleaned = F.aggregate("marked", begin, step, lambda done: F.concat(
-        F.array_join(done["parts"], ""), F.substring(F.col("text"), done["at"] + 1, F.length("text"))))
+    cleaned = replaced(F.col("text"), F.col("marked"), lambda s, start: s["mark"])
     out = spans.select("row", "text", marked.alias("marked")).withColumn("clean", F.when(F.size("marked") > 0, cleaned))
     return out.select(*(F.coalesce(F.col("clean"), F.col("row.text")).alias("text") if c == "text" else F.col("row")[c].alias(c) for c in docs.columns))

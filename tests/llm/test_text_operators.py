@@ -174,6 +174,17 @@ def test_private_data_offsets_and_redaction(spark):
     assert [texts[i] for i in (1, 2, 3)] == [None, "", "nothing here"]
 
 
+def test_phones_and_cards_beside_other_numbers(spark):
+    # Made-up personal data; the plain phones and the years are there to learn from.
+    texts = [f"é call +1 (555) 010-{i:04d} or 10.0.0.{i % 250}, seen on 2024-{i % 9 + 1:02d}-{i % 19 + 10}" for i in range(400)]
+    texts += ["é +1 (826) 555-4081 190.137.223.204 end", "of 4111 1111 1111 1111 826-555-4081 end"]
+    found = {r["doc_id"]: r for r in pii.span_table(table(spark, texts)).where("doc_id >= 400").collect()}
+    free = {i: {texts[i][s["start"]:s["end"]] for s in r["number"] if not s["known"]} for i, r in found.items()}
+    assert "1 (826) 555-4081" in free[400] and {"4111 1111 1111 1111", "826-555-4081"} <= free[401]
+    clean = {r["doc_id"]: r["text"] for r in pii.redact(table(spark, texts)).where("doc_id >= 400").collect()}
+    assert clean[400] == "é +[NUMBER] [IP] end"
+
+
 def test_neighbours_reach_nine_tenths_of_brute_force(spark):
     rng = np.random.default_rng(4)
     points = rng.normal(size=(2000, 24))
