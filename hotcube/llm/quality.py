@@ -2,10 +2,11 @@
 
 Every document gets a few shares: of symbols, of shouting, of repeated lines
 and of repeated passages. Quantile sketches (KLL) summarise each share per
-language and source; they merge, so a source with few documents uses the
-merged sketches of its language. A document is dropped if a share lies far
-beyond the upper quartile of its group, in units of the group's own spread, or
-if it fails the base rules on length and repetition.
+language and source, and merge into those of the language. The quartiles that
+count are a fixed blend of both, whatever the number of documents, so the same
+mix of documents gets the same verdicts at any size. A document is dropped if a
+share lies far beyond the upper quartile, in units of the spread between the
+quartiles, or if it fails the base rules on length and repetition.
 """
 
 from __future__ import annotations
@@ -25,8 +26,9 @@ from hotcube.llm.text import window_hashes
 SPREADS = {"symbol_share": 0.01, "loud_share": 0.06, "repeated_line_share": 0.12, "repeated_word_share": 0.05}
 #: Spreads above the upper quartile at which a share is out of range.
 REACH = 5.0
-#: Documents a source needs for limits of its own.
-OWN_LIMITS = 200
+#: Part of a source's own quartiles in the blend. Below 1 / (1 + REACH), junk that
+#: fills over a quarter of a source doesn't lift the limit above itself.
+OWN_PART = 1 / 8
 SKETCH_K = 1024
 
 SIGNALS = "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, n_lines long, n_loud long"
@@ -82,12 +84,12 @@ def quality_signals(docs: DataFrame) -> DataFrame:
 def adaptive_limits(signals: DataFrame) -> DataFrame:
     """The largest share in range, per language, source and kind of share."""
     own = signals.groupBy("lang", "source").agg(
-        F.count("*").alias("n"), *(F.kll_sketch_agg_double(c, SKETCH_K).alias(c) for c in SPREADS))
+        *(F.kll_sketch_agg_double(c, SKETCH_K).alias(c) for c in SPREADS))
     wide = own.groupBy("lang").agg(*(F.kll_merge_agg_double(c, SKETCH_K).alias(f"{c}_of_lang") for c in SPREADS))
 
     def limit(c: str):
-        sketch = F.when(F.col("n") >= OWN_LIMITS, F.col(c)).otherwise(F.col(f"{c}_of_lang"))
-        low, high = (F.kll_sketch_get_quantile_double(sketch, F.lit(q)) for q in (0.25, 0.75))
+        quartile = lambda sketch, q: F.kll_sketch_get_quantile_double(sketch, F.lit(q))
+        low, high = (OWN_PART * quartile(c, q) + (1 - OWN_PART) * quartile(f"{c}_of_lang", q) for q in (0.25, 0.75))
         return (high + REACH * F.greatest(high - low, F.lit(SPREADS[c]))).alias(f"{c}_limit")
     return own.join(wide, "lang").select("lang", "source", *map(limit, SPREADS))
 

@@ -128,6 +128,17 @@ def test_quality_rules(spark):
     assert found[41]["n_repeat_words"] == 100 and found[42]["n_words"] == 0
 
 
+def test_quality_verdicts_do_not_depend_on_size(spark):
+    # Made-up junk fills 30 of the 100 documents of one source.
+    junk = "%%% ".join(prose(9, 60).split())
+    rows = [(i, junk if i < 30 else prose(i, 60), "en", "a" if i < 100 else "b") for i in range(300)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    for repeats in (1, 10):
+        many = docs.withColumn("copy", F.explode(F.sequence(F.lit(1), F.lit(repeats))))
+        dropped = quality.quality_verdicts(many).where("not kept").groupBy("doc_id").count().collect()
+        assert sorted(map(tuple, dropped)) == [(i, repeats) for i in range(30)]
+
+
 def test_language_of_held_out_texts(spark):
     french = "le la rivière pierre lumière sur petite grande maison arbre marche voit longue route".split()
     rows = [(i, " ".join(random.Random(i).choices(french if i % 2 else WORDS, k=30)), "fr" if i % 2 else "en") for i in range(80)]
