@@ -5,6 +5,10 @@ inverse document frequency and scaled to length one. Each language has several
 centroids, found by clustering a sample of its documents, so that styles within
 a language don't blur into one mean. The closest centroid by cosine names the
 language; a text closer to none than the radius of that language is rejected.
+
+Short texts share few trigrams with any centroid, so cosines are compared to
+what a text of that many trigrams can reach. A language's radius follows from a
+low quantile of its training texts, each held against centroids without itself.
 """
 
 from __future__ import annotations
@@ -25,6 +29,10 @@ CENTROIDS = 4
 #: document frequencies come from all of them.
 SAMPLE = 1500
 UNKNOWN = "und"
+#: Trigrams at which a text reaches 0.7 of the cosine that a long one does.
+HALF_REACH = 200
+#: The radius is this part of the training closeness at this quantile.
+QUANTILE, PART = 0.05, 0.6
 
 _BLANK = bytes(b if chr(b).isalpha() or b > 127 else 32 for b in range(256))
 
@@ -59,9 +67,27 @@ def cluster(points: np.ndarray, k: int = CENTROIDS, steps: int = 10) -> np.ndarr
     return centres
 
 
+def reach(points: np.ndarray) -> np.ndarray:
+    """The cosine to expect of each text in a learnt language, by its trigrams."""
+    n = np.count_nonzero(points, axis=1)
+    return np.sqrt(np.maximum(n, 1) / (n + HALF_REACH))
+
+
+def radius(points: np.ndarray, centres: np.ndarray) -> float:
+    """The least accepted closeness. Each point is taken out of its cluster's
+    mean before it is compared, so that few points don't confirm themselves."""
+    near = points @ centres.T
+    rows, own = np.arange(len(points)), near.argmax(axis=1)
+    sums = np.stack([points[own == i].sum(axis=0) for i in range(len(centres))])
+    along = (points * sums[own]).sum(axis=1)
+    rest = (sums ** 2).sum(axis=1)[own] - 2 * along + 1
+    near[rows, own] = np.where(rest > 1e-3, (along - 1) / np.sqrt(np.maximum(rest, 1e-3)), 0)
+    return PART * max(0.0, float(np.quantile(near.max(axis=1) / reach(points), QUANTILE)))
+
+
 @dataclass
 class LanguageModel:
-    """Centroids with the language and the least accepted cosine of each."""
+    """Centroids with the language and the least accepted closeness of each."""
     idf: np.ndarray
     languages: list[str]
     centroids: np.ndarray
@@ -89,8 +115,8 @@ def fit(labelled: DataFrame) -> LanguageModel:
     def centres(table: pa.Table) -> pa.Table:
         points = vectors(table["text"].to_pylist(), idf)
         found = cluster(points)
-        least = (points @ found.T).max(axis=1).min()
-        return pa.table({"lang": [table["lang"][0].as_py()] * len(found), "radius": [float(least) / 4] * len(found),
+        least = radius(points, found)
+        return pa.table({"lang": [table["lang"][0].as_py()] * len(found), "radius": [least] * len(found),
                          "centroid": [c.tolist() for c in found]},
                         schema=pa.schema([("lang", pa.string()), ("radius", pa.float64()), ("centroid", pa.list_(pa.float32()))]))
 
@@ -122,13 +148,14 @@ def predict(docs: DataFrame, model: LanguageModel) -> DataFrame:
             known = [i for i, t in enumerate(texts) if names and t and any(map(str.isalpha, t))]
             for at in range(0, len(known), 128):
                 rows = np.array(known[at:at + 128])
-                near = vectors([texts[i] for i in rows], model.idf) @ model.centroids.T
+                points = vectors([texts[i] for i in rows], model.idf)
+                near = points @ model.centroids.T
                 best = np.stack([near[:, g].max(axis=1) for g in groups], axis=1)
                 top = best.argmax(axis=1)
                 first = best[np.arange(len(rows)), top]
                 second = np.partition(best, -2, axis=1)[:, -2] if len(names) > 1 else np.zeros(len(rows))
                 scores[rows] = np.clip(np.where(first > 0, first / np.maximum(first + second, 1e-9), 0.5), 0, 1)
-                far[rows] = first < np.array([model.radii[g[0]] for g in groups])[top]
+                far[rows] = first / reach(points) < np.array([model.radii[g[0]] for g in groups])[top]
                 for i, t in zip(rows, top):
                     langs[i] = names[t]
             yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(langs), pa.array(scores), pa.array(far)],
