@@ -121,7 +121,8 @@ def fit(labelled: DataFrame) -> LanguageModel:
                         schema=pa.schema([("lang", pa.string()), ("radius", pa.float64()), ("centroid", pa.list_(pa.float32()))]))
 
     # Filtered where the texts are read, so that only the sample is shuffled.
-    sizes = small_side(save(rows.groupBy("lang").agg(F.count("*").alias("n")), "languages"))
+    # Copies are drawn together and count once, so the rate follows from different texts.
+    sizes = small_side(save(rows.groupBy("lang").agg(F.approx_count_distinct("text", 0.02).alias("n")), "languages"))
     draw = F.pmod(F.xxhash64("text"), F.lit(1 << 30)) / (1 << 30)
     sample = rows.join(sizes, "lang").where(draw * F.col("n") < SAMPLE).select("lang", "text").distinct()
     found = sample.groupBy("lang").applyInArrow(centres, "lang string, radius double, centroid array<float>").orderBy("lang").collect()

@@ -163,6 +163,13 @@ def test_unlearnt_languages_and_gibberish_are_rejected(spark):
     assert language.predict(table(spark, odd), model).where("not rejected").isEmpty()
 
 
+def test_languages_of_mostly_copies_are_learnt(spark, monkeypatch):
+    monkeypatch.setattr(language, "SAMPLE", 5)
+    rows = [(prose(i, 30), f"l{i}") for i in range(12) for _ in range(50)]
+    model = language.fit(spark.createDataFrame(rows, "text string, lang string"))
+    assert set(model.languages) == {f"l{i}" for i in range(12)}
+
+
 def test_boundaries_have_the_least_padding():
     from itertools import combinations
     rng = np.random.default_rng(2)
