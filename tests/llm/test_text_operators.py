@@ -152,12 +152,13 @@ def test_language_of_held_out_texts(spark):
 
 
 def test_unlearnt_languages_and_gibberish_are_rejected(spark):
-    # Made-up sentences; "A." and "Re." are labelled outliers.
+    # Made-up sentences; the last five are labelled outliers.
     finnish = "talo metsä järvi pieni suuri kävelee näkee pitkä tie vanha kivi valo joki alla yllä".split()
-    rows = [(i, " ".join(random.Random(i).choices(WORDS, k=40)), "en") for i in range(120)] + [(900, "A.", "en"), (901, "Re.", "en")]
+    rows = [(i, " ".join(random.Random(i).choices(WORDS, k=40)), "en") for i in range(180)]
+    rows += [(900 + i, t, "en") for i, t in enumerate(["A.", "Re.", "Mm", "Ok!", "Zu"])]
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
-    model = language.fit(docs.where("doc_id < 60 or doc_id >= 900"))
-    assert language.predict(docs.where("doc_id between 60 and 119"), model).where("rejected").isEmpty()
+    model = language.fit(docs.where("doc_id < 120 or doc_id >= 900"))
+    assert language.predict(docs.where("doc_id between 120 and 179"), model).where("rejected").isEmpty()
     odd = [" ".join(random.Random(i).choices(finnish, k=40)) + " the" for i in range(10)]
     odd += ["".join(random.Random(i).choices("qwxzjkvbpf ", k=200)) for i in range(10)]
     assert language.predict(table(spark, odd), model).where("not rejected").isEmpty()
