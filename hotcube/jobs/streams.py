@@ -1,6 +1,7 @@
-"""Ready-made streaming jobs over the ``yellow_trips`` table of a folder.
+"""Ready-made jobs for trips that keep arriving: streams over the ``yellow_trips``
+table of a folder, and the revision of daily lists over its ``trip_feed``.
 
-Each job streams the table's files until all available rows are processed,
+Each stream reads the table's files until all available rows are processed,
 keeping its state and output below the session's checkpoint folder, and
 returns the result table as it stands afterwards.
 """
@@ -8,8 +9,11 @@ returns the result table as it stands afterwards.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from hotcube.plans import revisions
 from hotcube.session import scratch_path
+from hotcube.sources.trips import trip_points
 from hotcube.streaming import cells as st
 
 
@@ -39,3 +43,10 @@ def daily_hotspots_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     run = scratch_path(spark, "daily-hotspots-stream")
     st.daily_hotspots_stream(spark, trips_path(tables_dir), f"{run}/days", f"{run}/state")
     return st.read_appended(spark, f"{run}/days")
+
+
+def hotspot_revisions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How each closed day's published hot spots change once the records that
+    arrived after its close are counted."""
+    feed = spark.read.parquet(f"{tables_dir}/trip_feed.parquet")
+    return revisions.hotspot_revisions(trip_points(feed, keep=["arrived_at"]))

@@ -22,6 +22,8 @@ from hotcube.operators.getis_ord import getis_ord_fitted
 from hotcube.operators.ranking import busiest_cell as busiest
 from hotcube.plans import clusters as cu
 from hotcube.plans import hotspots as hs
+from hotcube.plans import surges, trends
+from hotcube.plans.destinations import hotspot_destinations as destinations
 from hotcube.session import materialize, scratch_path
 from hotcube.sources import sinks
 from hotcube.sources.trips import DROPOFF, trip_points
@@ -185,6 +187,28 @@ def hotspot_cluster_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cu.cluster_summary(hotspot_clusters(spark, tables_dir))
 
 
+def surge_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 50 strongest surges: windows with far more pickups than their places
+    and days usually have, no two of which share a cell."""
+    return surges.surge_report(pickups(spark, tables_dir))
+
+
+def hotspot_trends(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each space cell, whether its daily Gi* scores rise or fall over the month."""
+    return trends.hotspot_trends(hs.hotspot_map(pickups(spark, tables_dir)))
+
+
+def hotspot_confidence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every grid cell with the confidence at which it is a hot or a cold spot,
+    corrected for testing all cells at once."""
+    return trends.hotspot_confidence(hs.hotspot_map(pickups(spark, tables_dir)), STANDARD_GRID.n_cells)
+
+
+def hotspot_destinations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where the trips of each of the 50 hottest pickup cells end."""
+    return destinations(trips(spark, tables_dir), hotspots_trips(spark, tables_dir))
+
+
 def write_hotspots_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The flagship ranking written as one headerless CSV file and read back with line numbers."""
     path = scratch_path(spark, "hotspots-csv")

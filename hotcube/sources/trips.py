@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -51,8 +53,9 @@ def read_trips(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFram
     raise ValueError(f"unknown trip format {fmt!r}")
 
 
-def trip_points(trips: DataFrame, end: tuple[str, str, str] = PICKUP) -> DataFrame:
-    """Point events ``(ts, lon, lat)`` for one end of each trip."""
+def trip_points(trips: DataFrame, end: tuple[str, str, str] = PICKUP, keep: Sequence[str] = ()) -> DataFrame:
+    """Point events ``(ts, lon, lat)`` for one end of each trip, after the
+    columns of the trips to ``keep``."""
     ts, lon, lat = end
-    return trips.select(F.col(ts).alias("ts"),
+    return trips.select(*keep, F.col(ts).alias("ts"),
                         F.col(lon).alias("lon"), F.col(lat).alias("lat"))

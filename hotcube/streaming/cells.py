@@ -176,8 +176,9 @@ def daily_hotspots_stream(spark: SparkSession, source: str, sink: str, checkpoin
     day_grid = grid.with_time_steps(1)
 
     def write_days(batch: DataFrame, epoch: int) -> None:
-        cube = batch.select(F.to_date(F.col("day_window.start")).alias("day"), "x", "y",
-                            F.lit(0).cast("long").alias("t"), "v")
+        # Scoring reads the closed days more than once; the state store is read once.
+        cube = materialize(batch.select(F.to_date(F.col("day_window.start")).alias("day"), "x", "y",
+                                        F.lit(0).cast("long").alias("t"), "v"))
         scored = getis_ord_by_step(cube, day_grid, "day")
         best = top_k_per_group(scored.where(F.col("z").isNotNull()), ["day"], "z", k, ties=("x", "y"))
         lat = F.lit(grid.label_y0) + F.col("y")

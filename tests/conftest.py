@@ -10,7 +10,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-TABLES = ("yellow_trips", "trip_lines", "cell_tallies")
+TABLES = ("yellow_trips", "trip_lines", "cell_tallies", "trip_feed")
 
 
 def data_root() -> Path:
