@@ -15,7 +15,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hotcube.llm import language
+from hotcube.llm.alignment import alignment_digest
 from hotcube.llm.bpe import round_trip_digest
+from hotcube.llm.fingerprints import edit_fingerprints
+from hotcube.llm.lexical import search
 from hotcube.llm.lm import document_scores
 from hotcube.llm.near_dups import near_duplicates
 from hotcube.llm.neighbours import nearest
@@ -87,3 +90,18 @@ def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def embedding_neighbours(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 20 nearest of all embeddings for each one whose id 20 divides."""
     return nearest(spark.read.parquet(f"{tables_dir}/embeddings.parquet"), F.col("vec_id") % 20 == 0, k=20)
+
+
+def edited_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The fingerprint of every document, before and after an edit of its last third."""
+    return edit_fingerprints(documents(spark, tables_dir))
+
+
+def aligned_tokenizers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the tokens of two tokenizers correspond in every document."""
+    return alignment_digest(documents(spark, tables_dir), tokenizer_file("byte_bpe_50k.json").decode(), tokenizer_file("piece_bpe_32k.model"))
+
+
+def benchmark_search(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten best of all documents for each item of the benchmark."""
+    return search(documents(spark, tables_dir), spark.read.parquet(f"{tables_dir}/benchmark.parquet"), k=10)
