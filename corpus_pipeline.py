@@ -8,7 +8,10 @@ drop or change documents by ``doc_id``; rows without one are kept as they are.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from hotcube.llm import language
 from hotcube.llm.jobs import tokenizer_file
@@ -19,32 +22,32 @@ from hotcube.llm.quality import quality_verdicts
 from hotcube.llm.tables import save, small_side
 
 
-def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    """Documents whose id is not among ``dropped``."""
-    return docs.join(small_side(save(dropped.where("doc_id is not null").select("doc_id").distinct(), "dropped")), "doc_id", "left_anti").select(*docs.columns)
+def _without(docs: DataFrame, rejected: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """``docs`` without the rows whose ``doc_id`` is among those of ``rejected(docs)``.
+
+    For that, every row gets an id of its own in place of its ``doc_id``, so a
+    verdict reaches exactly the row that it is about, whatever ids repeat or lack.
+    """
+    rows = save(docs.select(F.monotonically_increasing_id().alias("own"), F.struct("*").alias("row")), "rows")
+    named = rows.select(*(F.col("own").alias(c) if c == "doc_id" else F.col("row")[c].alias(c) for c in docs.columns))
+    dropped = save(rejected(named).select(F.col("doc_id").alias("own")), "dropped")
+    return rows.join(small_side(dropped), "own", "left_anti").select("row.*")
 
 
 def good_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop what the base rules or the adaptive limits reject."""
-    return _without(docs, quality_verdicts(docs).where("not kept"))
+    return _without(docs, lambda rows: quality_verdicts(rows).where("not kept"))
 
 
 def known_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents that are close to no language of the labelled ones."""
-    return _without(docs, language.predict(docs, language.fit(docs)).where("rejected"))
+    return _without(docs, lambda rows: language.predict(rows, language.fit(rows)).where("rejected"))
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep one document of each group of near duplicates, linked at a
-    similarity of 0.80, and one of rows that repeat both ``doc_id`` and text."""
-    found = save(near_duplicates(docs, threshold=80), "groups")
-    kept = _without(docs, found.where("not kept"))
-    repeated = save(found.where("kept and doc_id is not null").groupBy("doc_id").count().where("count > 1").select("doc_id"), "repeated")
-    if repeated.isEmpty():
-        return kept
-    repeated = small_side(repeated)
-    once = kept.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"]).select(*docs.columns)
-    return kept.join(repeated, "doc_id", "left_anti").select(*docs.columns).unionByName(once)
+    similarity of 0.80; repeated rows are such a group too."""
+    return _without(docs, lambda rows: near_duplicates(rows, threshold=80).where("not kept"))
 
 
 def without_private_data(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -22,7 +22,8 @@ from pyspark.sql import functions as F
 
 from hotcube.llm.pretokens import REMEMBERED, TOGETHER, Pretokens, byte_characters, is_plain, latin_pattern
 
-SPLIT = r" ?[\p{L}]+| ?[\p{N}]+|'s|'t|'re|'ve|'m|'ll|'d| ?[^\s\p{L}\p{N}]+|[\s]+(?![\S])|[\s]+"
+#: The usual split pattern of byte-level BPE vocabularies, classes in brackets.
+SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?[\p{L}]+| ?[\p{N}]+| ?[^\s\p{L}\p{N}]+|[\s]+(?![\S])|[\s]+"
 #: Pre-tokens indexed together; it bounds the memory of the index.
 INDEXED = 100_000
 
@@ -128,6 +129,14 @@ class PairIndexCodec:
         first, *rest = text.split(" ")
         return [first, *map(" ".__add__, rest)] if first else [*map(" ".__add__, rest)]
 
+    def encode(self, texts: list[str | None]) -> list[np.ndarray]:
+        """The ids of each text; a null one has none."""
+        if len(self.table) > REMEMBERED:
+            self.table.restart()
+        numbers = [self.table.numbers(self.chunks(text or "")) for text in texts]
+        self.table.settle()
+        return [self.table.ids(n).astype("<u4") for n in numbers]
+
     def decode(self, ids: list[int]) -> str:
         return b"".join(map(self.bytes.__getitem__, ids)).decode("utf-8", "replace")
 
@@ -138,6 +147,10 @@ def codec(tokenizer_json: str) -> PairIndexCodec:
     return PairIndexCodec(tokenizer_json)
 
 
+def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    return (b.slice(at, TOGETHER) for b in batches for at in range(0, b.num_rows, TOGETHER))
+
+
 def encoded(docs: DataFrame, tokenizer_json: str) -> DataFrame:
     """``doc_id, ids``: the token ids of every whole text, as binary
     little-endian unsigned 32-bit integers.
@@ -147,31 +160,37 @@ def encoded(docs: DataFrame, tokenizer_json: str) -> DataFrame:
     row; other columns are ignored.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own = codec(tokenizer_json)
-        for batch in (b.slice(at, TOGETHER) for b in batches for at in range(0, b.num_rows, TOGETHER)):
-            if len(own.table) > REMEMBERED:
-                own.table.restart()
-            numbers = [own.table.numbers(own.chunks(text or "")) for text in batch["text"].to_pylist()]
-            own.table.settle()
-            yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"], pa.array([own.table.ids(n).astype("<u4").tobytes() for n in numbers], pa.binary())],
-                ["doc_id", "ids"])
+        for batch in _rows(batches):
+            ids = codec(tokenizer_json).encode(batch["text"].to_pylist())
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array([x.tobytes() for x in ids], pa.binary())], ["doc_id", "ids"])
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(run, "doc_id long, ids binary")
 
 
 def decoded(tokens: DataFrame, tokenizer_json: str) -> DataFrame:
     """``doc_id, ids, text``: the text of each row's ids, special tokens included."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own = codec(tokenizer_json)
         for batch in batches:
-            texts = [own.decode(memoryview(ids).cast("I").tolist()) for ids in batch["ids"].to_pylist()]
+            texts = [codec(tokenizer_json).decode(memoryview(ids).cast("I").tolist()) for ids in batch["ids"].to_pylist()]
             yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["ids"], pa.array(texts, pa.string())],
                                              ["doc_id", "ids", "text"])
     return tokens.mapInArrow(run, "doc_id long, ids binary, text string")
 
 
+def round_trip(docs: DataFrame, tokenizer_json: str) -> DataFrame:
+    """``doc_id, ids, text``: :func:`decoded` of :func:`encoded`, by one worker per
+    task, which then holds the vocabulary and its words only once."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        own = codec(tokenizer_json)
+        for batch in _rows(batches):
+            ids = own.encode(batch["text"].to_pylist())
+            yield pa.RecordBatch.from_arrays(
+                [batch["doc_id"], pa.array([x.tobytes() for x in ids], pa.binary()), pa.array([own.decode(x.tolist()) for x in ids], pa.string())],
+                ["doc_id", "ids", "text"])
+    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(run, "doc_id long, ids binary, text string")
+
+
 def round_trip_digest(docs: DataFrame, tokenizer_json: str) -> DataFrame:
     """``doc_id, n_tokens, ids_sha256, decoded_sha256`` of encoding and decoding every text."""
-    return decoded(encoded(docs, tokenizer_json), tokenizer_json).select(
+    return round_trip(docs, tokenizer_json).select(
         "doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"), F.sha2("text", 256).alias("decoded_sha256"))

@@ -37,12 +37,12 @@ PATTERNS = {
 #: A character without which a pattern can't match; most texts lack it.
 NEEDS = {"email": "@", "phone": "+"}
 GENERATORS = {
-    "secret": r"(?<![A-Za-z0-9_+/-])(?=[A-Za-z_+/-]{0,60}[0-9])[A-Za-z0-9_+/-]{8,}+",
+    "secret": r"(?<![A-Za-z0-9_+/-])(?=[A-Za-z_+/-]*+[0-9])[A-Za-z0-9_+/-]{8,}+",
     "number": r"(?<![0-9])[0-9](?:[\x20().-]{0,2}[0-9]){6,}+",
 }
 #: Single numbers that further digits precede or follow in a run, so that the
 #: run as a whole looks like neither. They may overlap.
-LONG_RUN = r"[0-9](?:[\x20().-]{0,2}[0-9]){10,}"
+LONG_RUN = r"[0-9](?:[\x20().-]{0,2}[0-9]){10}"
 _PHONES = (r"(?:[0-9]{1,3}[\x20.-]?\(?)?[0-9]{3}\)?[\x20.-]?[0-9]{3}[\x20.-]?[0-9]{4}",
            r"(?:[0-9]{2,3}[\x20.-])?[0-9]{1,2}(?:[\x20.-][0-9]{2}){4}",
            r"(?:[0-9]{1,3}[\x20.-])?[0-9]{2,4}(?:[\x20.-][0-9]{3,4}){2}")
@@ -55,6 +55,9 @@ COVER = "\0"
 NAMED = r"(?i)(?:password|passwd|pwd|secret|token|api[_-]?key)[\x20]*[=:][\x20]*[\"']?$"
 KEY_PREFIXES = r"^(?:AKIA|ASIA|ghp_|gho_|sk_live_|xoxb-|xoxp-)"
 CONTEXT = 24
+#: Spans that are worked through together. Arrays grow by the block and texts are
+#: cut by the block, so the work grows with the number of spans, not its square.
+BLOCK = 256
 
 #: Labelled spans that the trees learn from; half of them set the threshold.
 SAMPLE = 40_000
@@ -64,6 +67,35 @@ TREES, DEPTH = 8, 3
 Span = "array<struct<start int, end int, value string, before string>>"
 
 
+def _with(value: Column, use) -> Column:
+    """``use(value)`` with ``value`` computed only once."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _blocks(items: Column) -> Column:
+    """``items`` in arrays of up to :data:`BLOCK`."""
+    return _with(items, lambda x: F.transform(
+        F.sequence(F.lit(0), F.greatest(F.ceil(F.size(x) / BLOCK).cast("int") - 1, F.lit(0))), lambda i: F.slice(x, i * BLOCK + 1, BLOCK)))
+
+
+def _walk(items: Column, begin: int, kind: str, step, finish, context=None) -> Column:
+    """``finish(at, found)`` after going along ``items`` with a running position.
+    ``step(at, item, context)`` gives the next position and an array of findings of
+    type ``kind``; ``context(at, block)`` is computed once for each block."""
+    context = context or (lambda at, block: F.lit(0))
+
+    def block(done: Column, part: Column) -> Column:
+        def inner(c: Column) -> Column:
+            def one(state: Column, x: Column) -> Column:
+                at, found = step(state["at"], x, c)
+                return F.struct(at.alias("at"), F.concat(state["found"], found).alias("found"))
+            return F.aggregate(part, F.struct(done["at"].alias("at"), F.array().cast(kind).alias("found")), one)
+        return _with(_with(context(done["at"], part), inner), lambda r: F.struct(
+            r["at"].alias("at"), F.concat(done["found"], F.array(r["found"])).alias("found")))
+    start = F.struct(F.lit(begin).alias("at"), F.array().cast(f"array<{kind}>").alias("found"))
+    return F.aggregate(_blocks(items), start, block, lambda done: finish(done["at"], F.flatten(done["found"])))
+
+
 def find(text: Column, pattern: str, overlapping: bool = False) -> Column:
     """Leftmost, non-overlapping matches with their code-point offsets: the
     gaps between matches and the matches themselves are laid end to end.
@@ -74,13 +106,13 @@ def find(text: Column, pattern: str, overlapping: bool = False) -> Column:
     """
     text = F.concat(F.lit(" "), text) if overlapping else text
     value, gap = F.regexp_extract_all(text, F.lit(pattern), F.lit(int(overlapping))), F.split(text, pattern, -1)
-    def step(done: Column, x: Column) -> Column:
-        start = done["at"] + F.length(x["gap"])
+
+    def step(at: Column, x: Column, _) -> tuple[Column, Column]:
+        start = at + F.length(x["gap"])
         end = start + F.coalesce(F.length(x["value"]), F.lit(0))
         span = F.struct(start.alias("start"), end.alias("end"), x["value"].alias("value"), F.right(x["gap"], F.lit(CONTEXT)).alias("before"))
-        return F.struct((start if overlapping else end).alias("at"), F.when(x["value"].isNull(), done["spans"]).otherwise(F.concat(done["spans"], F.array(span))).alias("spans"))
-    empty = F.struct(F.lit(-int(overlapping)).alias("at"), F.array().cast(Span).alias("spans"))
-    return F.aggregate(F.arrays_zip(gap.alias("gap"), value.alias("value")), empty, step, lambda done: done["spans"])
+        return start if overlapping else end, F.when(x["value"].isNotNull(), F.array(span)).otherwise(F.array().cast(Span))
+    return _walk(F.arrays_zip(gap.alias("gap"), value.alias("value")), -int(overlapping), Span, step, lambda at, found: found)
 
 
 def _valid(kind: str, value: Column) -> Column:
@@ -116,14 +148,15 @@ def candidates(text: Column, generator: str) -> Column:
 def replaced(text: Column, spans: Column, mark) -> Column:
     """``text`` with ``mark(span, start)`` in place of each of the sorted
     ``spans``; ``start`` is later than the span's if an earlier one overlaps."""
-    def step(done: Column, s: Column) -> Column:
-        start = F.greatest(s["start"], done["at"])
-        gap = F.substring(text, done["at"] + 1, start - done["at"])
-        return F.when(s["end"] <= done["at"], done).otherwise(
-            F.struct(s["end"].alias("at"), F.concat(done["parts"], F.array(gap, mark(s, start))).alias("parts")))
-    begin = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("parts"))
-    return F.aggregate(spans, begin, step, lambda done: F.concat(
-        F.array_join(done["parts"], ""), F.substring(text, done["at"] + 1, F.length(text))))
+    def step(at: Column, s: Column, c: Column) -> tuple[Column, Column]:
+        start, covered = F.greatest(s["start"], at), s["end"] <= at
+        gap = F.substring(c["text"], at - c["from"] + 1, start - at)
+        return F.greatest(s["end"], at), F.when(covered, F.array().cast("array<string>")).otherwise(F.array(gap, mark(s, start)))
+
+    def before_last(at: Column, block: Column) -> Column:
+        return F.struct(at.alias("from"), F.substring(text, at + 1, F.greatest(F.try_element_at(block, F.lit(-1))["start"] - at, F.lit(0))).alias("text"))
+    return _walk(spans, 0, "array<string>", step, lambda at, parts: F.concat(
+        F.array_join(parts, ""), F.substring(text, at + 1, F.length(text))), before_last)
 
 
 def with_base_spans(rows: DataFrame) -> DataFrame:
@@ -134,20 +167,30 @@ def with_base_spans(rows: DataFrame) -> DataFrame:
     return rows.withColumn("open", F.when(F.size("covered") > 0, hidden).otherwise(F.col("text")))
 
 
-def span_table(docs: DataFrame) -> DataFrame:
-    """``doc_id`` with one array of spans per kind and generator. Spans with
-    ``known`` touch one of an exact kind and only serve to learn from; the
-    others lie in the rest of the text."""
+def touching(spans: Column, hidden: Column) -> Column:
+    """Those of ``spans`` that are partly covered in the ``hidden`` text."""
+    def some(part: Column) -> Column:
+        first, last = F.array_min(part["start"]), F.array_max(part["end"])
+        stretch = F.struct(first.alias("from"), F.substring(hidden, first + 1, last - first).alias("text"))
+        return _with(stretch, lambda c: F.filter(part, lambda s: F.contains(F.substring(c["text"], s["start"] - c["from"] + 1, s["end"] - s["start"]), F.lit(COVER))))
+    return F.flatten(F.transform(_blocks(spans), some))
+
+
+def span_table(docs: DataFrame, keep: Column | None = None) -> DataFrame:
+    """``keep`` (``doc_id`` by default) with one array of spans per kind and
+    generator. Spans with ``known`` touch one of an exact kind and only serve to
+    learn from; the others lie in the rest of the text."""
+    keep = F.col("doc_id").cast("long").alias("doc_id") if keep is None else keep
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
-    found = with_base_spans(docs.select(F.col("doc_id").cast("long"), text.alias("text")))
+    rows = docs.select(keep, text.alias("text"))
+    found = with_base_spans(rows)
 
     def proposed(generator: str) -> Column:
-        touching = F.filter(candidates(F.col("text"), generator), lambda s: F.exists(
-            F.col("covered"), lambda b: (b["start"] < s["end"]) & (s["start"] < b["end"])))
         label = lambda spans, known: F.transform(spans, lambda s: s.withField("known", F.lit(known)))
         free = label(candidates(F.col("open"), generator), False)
-        return F.when(F.size("covered") > 0, F.concat(label(touching, True), free)).otherwise(free)
-    return found.select("doc_id", *PATTERNS, *(proposed(g).alias(g) for g in GENERATORS))
+        known = label(touching(candidates(F.col("text"), generator), F.col("open")), True)
+        return F.when(F.size("covered") > 0, F.concat(known, free)).otherwise(free)
+    return found.select(rows.columns[0], *PATTERNS, *(proposed(g).alias(g) for g in GENERATORS))
 
 
 def features(span: Column) -> dict[str, Column]:
@@ -234,13 +277,12 @@ def span_digest(spans: DataFrame) -> DataFrame:
 
 def redact(docs: DataFrame) -> DataFrame:
     """``docs`` with every private span of ``text`` replaced by its kind in
-    brackets. Texts without such spans, null ones included, stay as they are,
+    brackets. Each text is searched once and saved with its spans. Texts without such spans, null ones included, stay as they are,
     and so do all other columns."""
-    model = fit(save(span_table(docs), "spans"))
-    text = F.coalesce(F.col("text").cast("string"), F.lit(""))
-    row = docs.select(F.struct("*").alias("row"), F.col("doc_id"), text.alias("text"))
-    spans = with_base_spans(row.select("row", "text")).select("row", "text", *PATTERNS, *(
-        F.filter(candidates(F.col("open"), g), model.selects).alias(g) for g in GENERATORS))
+    spans = save(span_table(docs, F.struct("*").alias("row")), "spans")
+    model = fit(spans)
+    text = F.coalesce(F.col("row.text").cast("string"), F.lit(""))
+    spans = spans.select("row", text.alias("text"), *PATTERNS, *(selected(model, g).alias(g) for g in GENERATORS))
 
     def marks(kind: str) -> Column:
         return F.transform(kind, lambda s: F.struct(

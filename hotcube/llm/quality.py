@@ -2,11 +2,13 @@
 
 Every document gets a few shares: of symbols, of shouting, of repeated lines
 and of repeated passages. Quantile sketches (KLL) summarise each share per
-language and source, and merge into those of the language. The quartiles that
-count are a fixed blend of both, whatever the number of documents, so the same
-mix of documents gets the same verdicts at any size. A document is dropped if a
-share lies far beyond the upper quartile, in units of the spread between the
-quartiles, or if it fails the base rules on length and repetition.
+language and source, and merge into those of the language. A document is dropped
+if a share lies far above the median of its own source, in units of the spread
+between the quartiles of its language, or if it fails the base rules on length
+and repetition. Sources whose ordinary documents differ from the rest, such as
+those rich in symbols, therefore keep them, and junk in less than half of a source
+doesn't lift its limit. The number of documents plays no part, so the same mix
+gets the same verdicts at any size.
 """
 
 from __future__ import annotations
@@ -24,11 +26,8 @@ from hotcube.llm.text import window_hashes
 #: The least spread of each share, so that a group of identical values still
 #: tolerates ordinary documents.
 SPREADS = {"symbol_share": 0.01, "loud_share": 0.06, "repeated_line_share": 0.12, "repeated_word_share": 0.05}
-#: Spreads above the upper quartile at which a share is out of range.
-REACH = 5.0
-#: Part of a source's own quartiles in the blend. Below 1 / (1 + REACH), junk that
-#: fills over a quarter of a source doesn't lift the limit above itself.
-OWN_PART = 1 / 8
+#: Spreads above the source's median at which a share is out of range.
+REACH = 5.5
 SKETCH_K = 1024
 
 SIGNALS = "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, n_lines long, n_loud long"
@@ -88,9 +87,9 @@ def adaptive_limits(signals: DataFrame) -> DataFrame:
     wide = own.groupBy("lang").agg(*(F.kll_merge_agg_double(c, SKETCH_K).alias(f"{c}_of_lang") for c in SPREADS))
 
     def limit(c: str):
-        quartile = lambda sketch, q: F.kll_sketch_get_quantile_double(sketch, F.lit(q))
-        low, high = (OWN_PART * quartile(c, q) + (1 - OWN_PART) * quartile(f"{c}_of_lang", q) for q in (0.25, 0.75))
-        return (high + REACH * F.greatest(high - low, F.lit(SPREADS[c]))).alias(f"{c}_limit")
+        quantile = lambda sketch, q: F.kll_sketch_get_quantile_double(sketch, F.lit(q))
+        spread = quantile(f"{c}_of_lang", 0.75) - quantile(f"{c}_of_lang", 0.25)
+        return (quantile(c, 0.5) + REACH * F.greatest(spread, F.lit(SPREADS[c]))).alias(f"{c}_limit")
     return own.join(wide, "lang").select("lang", "source", *map(limit, SPREADS))
 
 

@@ -49,6 +49,17 @@ def test_repeated_rows_stay_once(spark, documents):
     assert sorted(r["doc_id"] for r in kept) == [*range(10)]
 
 
+def test_verdicts_reach_single_rows(spark, documents):
+    # Clean and rejected documents share an id, or have none.
+    texts = {i: prose(100 + i) for i in range(20)} | {20: "few words", 21: "few words", 22: prose(100), 23: prose(101)}
+    ids = {5: None, 6: None, 20: 7, 21: None, 22: 7, 23: None}
+    rows = [(ids.get(i, i), text, "en", "web", i) for i, text in texts.items()]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, own long")
+    for _, stage in corpus_pipeline.STAGES[:3]:
+        docs = stage(spark, docs, "")
+    assert sorted(r["own"] for r in docs.collect()) == list(range(20))
+
+
 def test_copies_at_four_fifths_are_dropped(spark):
     # Made-up words; two changed ones leave 106 of 126 five-word runs in common.
     words = [f"w{i}" for i in range(120)]

@@ -3,6 +3,7 @@ nulls, empty texts, repeats and a column whose name clashes with a result."""
 
 from __future__ import annotations
 
+import hashlib
 import os
 import random
 import re
@@ -139,6 +140,14 @@ def test_quality_verdicts_do_not_depend_on_size(spark):
         assert sorted(map(tuple, dropped)) == [(i, repeats) for i in range(30)]
 
 
+def test_sources_that_differ_keep_their_documents(spark):
+    # Made-up source whose ordinary documents hold many symbols, beside plain ones.
+    rich = lambda i: " ".join(w + ("$" if random.Random(i * 99 + j).random() < 0.5 else "") for j, w in enumerate(prose(i, 60).split()))
+    rows = [(i, rich(i) if i < 30 else prose(i, 60), "en", "code" if i < 30 else "web") for i in range(300)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    assert quality.quality_verdicts(docs).where("not kept").isEmpty()
+
+
 def test_language_of_held_out_texts(spark):
     french = "le la rivière pierre lumière sur petite grande maison arbre marche voit longue route".split()
     rows = [(i, " ".join(random.Random(i).choices(french if i % 2 else WORDS, k=30)), "fr" if i % 2 else "en") for i in range(80)]
@@ -205,6 +214,36 @@ def test_private_data_offsets_and_redaction(spark):
     assert [texts[i] for i in (1, 2, 3)] == [None, "", "nothing here"]
 
 
+def plain_base_spans(text: str) -> list[str]:
+    """The exact kinds by Python's own patterns, as ``kind:start:end``."""
+    def luhn(digits: str) -> bool:
+        doubled = [int(d) * (1 + i % 2) for i, d in enumerate(reversed(digits))]
+        return sum(d - 9 if d > 9 else d for d in doubled) % 10 == 0
+    digits = lambda m: re.sub("[^0-9]", "", m.group())
+    kinds = {"email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", lambda m: True),
+             "ip": (r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", lambda m: all(int(p) <= 255 for p in m.group().split("."))),
+             "card": (r"[0-9]([\x20-]?[0-9])+", lambda m: 16 <= len(digits(m)) <= 19 and luhn(digits(m))),
+             "phone": (r"\+[0-9][\x20().0-9-]+[0-9]", lambda m: 8 <= len(digits(m)) <= 15)}
+    return [f"{kind}:{m.start()}:{m.end()}" for kind, (pattern, ok) in kinds.items() for m in re.finditer(pattern, text) if ok(m)]
+
+
+def test_base_spans_match_plain_patterns_in_long_texts(spark):
+    # Made-up data: long runs of digits, a table of numbers, thousands of addresses, random marks.
+    rng = random.Random(11)
+    texts = ["7" * 50_000, " ".join(str(rng.randint(0, 10**6)) for _ in range(20_000)),
+             " ".join(f"né.{i}@mail{i % 7}.example.com" for i in range(50_000)), "password: " + "q" * 80 + "7"]
+    texts += ["".join(rng.choice("0123456789 +-.()@aé") for _ in range(rng.randint(0, 120))) for _ in range(500)]
+    texts += [f"call +1 ({i:03d}) 555-0{i:03d} from 10.0.{i}.1, 4111 1111 1111 1111" for i in range(100)]
+    docs = table(spark, texts)
+    found = {r["doc_id"]: r for r in pii.span_digest(pii.private_spans(docs)).select("doc_id", "base_sha256", "spans").collect()}
+    for i, text in enumerate(texts):
+        assert found[i]["base_sha256"] == hashlib.sha256(",".join(plain_base_spans(text)).encode()).hexdigest(), text[:200]
+    proposed = pii.span_table(docs.where("doc_id = 3")).first()["secret"]
+    assert [s["value"] for s in proposed] == ["q" * 80 + "7"]
+    clean = {r["doc_id"]: r["text"] for r in pii.redact(docs).collect()}
+    assert clean[2].count("[EMAIL]") == 50_000 and "@" not in clean[2]
+
+
 def test_phones_and_cards_beside_other_numbers(spark):
     # Made-up personal data; the plain phones and the years are there to learn from.
     texts = [f"é call +1 (555) 010-{i:04d} or 10.0.0.{i % 250}, seen on 2024-{i % 9 + 1:02d}-{i % 19 + 10}" for i in range(400)]
