@@ -60,11 +60,15 @@ def best_boundaries(lengths: np.ndarray, counts: np.ndarray, buckets: int = BUCK
 
 
 def token_lengths(docs: DataFrame, tokenizer_json: str) -> DataFrame:
-    """``doc_id, n_tokens`` of every whole text, with one end token."""
+    """``doc_id, n_tokens`` of every whole text, with one end token; a null text is
+    that token alone."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sizes = [len(x) + 1 for x in encoder(tokenizer_json).encode(batch["text"].to_pylist())]
             yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(sizes, pa.int64())], ["doc_id", "n_tokens"])
+        # The worker goes on to other jobs, which need the memory more than these words.
+        encoder(tokenizer_json).table.restart()
+        pa.default_memory_pool().release_unused()
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(run, "doc_id long, n_tokens long")
 
 
