@@ -10,12 +10,14 @@ keeps its smallest ``doc_id``.
 2. Each text gets registers: exponentially spaced, truncated minima of its
    shingle hashes, so registers of a union are the maxima of its parts'.
    Bands of registers that agree put documents into the same bucket.
-3. Buckets that share documents form *candidate clusters*. Every link lies
-   inside one, and each document is in one cluster only.
-4. Within a cluster, a likelihood estimate over the registers rules out most
-   pairs, and full shingle sets confirm the rest. Clusters that weigh more
-   than :data:`BLOCK` are compared block by block, so no task holds more than
-   two blocks, and only links that join two groups leave a task.
+3. Within a bucket, a likelihood estimate over the registers tells which
+   documents are probably linked. Buckets with the same documents are looked at
+   once. Documents that only share a template meet in buckets but part here.
+4. Probable links form *candidate clusters*. Every link lies inside one, and
+   each document is in one cluster only. Full shingle sets confirm the links.
+
+Large buckets and clusters are compared block by block, so no task holds more
+than two blocks, and only links that join two groups leave a task.
 
 A linked pair shares no band, and is missed, with a probability of about 3e-6
 at a similarity of 0.85 and 1.5e-4 at 0.80, and less above.
@@ -23,7 +25,7 @@ at a similarity of 0.85 and 1.5e-4 at 0.80, and less above.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -39,6 +41,8 @@ REGISTERS, BANDS, BAND_SIZE = 160, 40, 6
 BASE, TOP = 1.02, 2**16 - 2
 #: Weight of a block: a document counts its shingles and a fixed 500.
 BLOCK = 2_000_000
+#: Documents of a bucket, with their registers, in a block.
+BUCKET_BLOCK = 5_000
 #: Estimates this far below the threshold (four standard errors at 0.80) are ruled out.
 MARGIN = 0.13
 
@@ -73,9 +77,10 @@ def bands(values: np.ndarray) -> np.ndarray:
     return mix(mixed + np.arange(BANDS, dtype=np.uint64)).view(np.int64)
 
 
-def likely_similarity(greater: np.ndarray, less: np.ndarray, n_a: float, n_b: np.ndarray) -> np.ndarray:
-    """Maximum-likelihood Jaccard similarity from how many registers of ``a``
-    exceed, and fall below, those of each ``b``, given the set sizes."""
+def likely_similarity(a: np.ndarray, b: np.ndarray, n_a: np.ndarray, n_b: np.ndarray) -> np.ndarray:
+    """Maximum-likelihood Jaccard similarity of each ``b`` and its ``a``, or the
+    only one, from how many registers differ in which direction and the set sizes."""
+    greater, less = (a > b).sum(axis=1), (a < b).sum(axis=1)
     u, v = n_a / (n_a + n_b), n_b / (n_a + n_b)
     grid = np.linspace(0, 1, 101)[:, None] * np.minimum(u / v, v / u)[None, :]
     above = -np.log1p(-np.maximum(u - v * grid, 0) * (BASE - 1) / BASE) / np.log(BASE)
@@ -87,66 +92,106 @@ def likely_similarity(greater: np.ndarray, less: np.ndarray, n_a: float, n_b: np
 
 def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        ids, keys, sizes, found = [], [], [], []
+        ids, keys, sizes, marks, found = [], [], [], [], []
         for i, text in zip(batch["doc_id"].to_pylist(), batch["text"].cast(pa.binary()).to_pylist()):
             words = (text or b"").lower().split()
             hashes = np.unique(window_hashes(words))
             ids.append(i)
             keys.append(xxhash.xxh3_128_digest(b" ".join(words)) if words else None)
             sizes.append(len(hashes))
-            found.append(bands(registers(hashes)) if words else np.empty(0, np.int64))
+            marks.append(registers(hashes) if words else np.empty(0, np.uint16))
+            found.append(bands(marks[-1]) if words else np.empty(0, np.int64))
         offsets = np.concatenate(([0], np.cumsum([len(x) for x in found]))).astype(np.int32)
         yield pa.RecordBatch.from_arrays([
             pa.array(ids, pa.int64()), pa.array(keys, pa.binary()), pa.array(sizes, pa.int64()),
+            pa.array([x.tobytes() for x in marks], pa.binary()),
             pa.ListArray.from_arrays(offsets, np.concatenate([np.empty(0, np.int64), *found]))],
-            ["doc_id", "text_key", "n_shingles", "bands"])
+            ["doc_id", "text_key", "n_shingles", "registers", "bands"])
 
 
-def cluster_links(ids: list[int], texts: list[bytes], threshold: int) -> list[tuple[int, int]]:
+def spanning_links(ids: np.ndarray, sizes: np.ndarray, marks: np.ndarray, threshold: int,
+                   confirm: Callable[[int, np.ndarray], np.ndarray] = lambda a, likely: likely) -> list[tuple[int, int]]:
     """Links that span every component of one block of documents.
 
     Each document is compared once, with those that no component has reached
-    yet: first by registers, then by full sets. Sizes are whole numbers, so a
-    similarity exactly at the threshold is decided exactly.
+    yet, by set sizes and registers. ``confirm(a, likely)`` says which of the
+    positions that look linked to ``a`` are.
     """
-    sets = [shingles(t) for t in texts]
-    sizes = np.array([len(s) for s in sets])
-    marks = np.stack([registers(s) for s in sets])
-    codes = np.unique(np.concatenate(sets), return_inverse=True)[1]
-    starts = np.concatenate(([0], np.cumsum(sizes)))
-    present = np.zeros(codes.max(initial=0) + 1, np.int64)
     rest, links = np.argsort(ids, kind="stable")[::-1], []
     while len(rest):
         queue, rest = [rest[-1]], rest[:-1]
         while queue and len(rest):
             a = queue.pop()
-            fits = rest[(100 * np.minimum(sizes[rest], sizes[a]) >= threshold * np.maximum(sizes[rest], sizes[a]))]
-            if not len(fits):
-                continue
-            likely = likely_similarity((marks[a] > marks[fits]).sum(axis=1), (marks[a] < marks[fits]).sum(axis=1),
-                                       float(sizes[a]), sizes[fits].astype(float))
-            fits = fits[likely >= threshold / 100 - MARGIN]
-            if not len(fits):
-                continue
-            own = codes[starts[a]:starts[a + 1]]
-            present[own] = 1
-            common = np.array([present[codes[starts[b]:starts[b + 1]]].sum() for b in fits])
-            present[own] = 0
-            near = fits[100 * common >= threshold * (sizes[a] + sizes[fits] - common)]
-            links += [(ids[a], ids[b]) for b in near]
-            queue += near.tolist()
-            rest = rest[~np.isin(rest, near)]
+            near = rest[100 * np.minimum(sizes[rest], sizes[a]) >= threshold * np.maximum(sizes[rest], sizes[a])]
+            if len(near):
+                near = near[likely_similarity(marks[a], marks[near], sizes[a], sizes[near]) >= threshold / 100 - MARGIN]
+            if len(near):
+                near = confirm(a, near)
+                links += [(ids[a], ids[b]) for b in near]
+                queue += near.tolist()
+                rest = rest[~np.isin(rest, near)]
     return links
 
 
+def cluster_links(ids: list[int], texts: list[bytes], threshold: int) -> list[tuple[int, int]]:
+    """The spanning links of a block by full sets. Sizes are whole numbers, so a
+    similarity exactly at the threshold is decided exactly."""
+    sets = [shingles(t) for t in texts]
+    sizes = np.array([len(s) for s in sets])
+    codes = np.unique(np.concatenate(sets), return_inverse=True)[1]
+    starts = np.concatenate(([0], np.cumsum(sizes)))
+    present = np.zeros(codes.max(initial=0) + 1, np.int64)
+
+    def confirm(a: int, likely: np.ndarray) -> np.ndarray:
+        own = codes[starts[a]:starts[a + 1]]
+        present[own] = 1
+        common = np.array([present[codes[starts[b]:starts[b + 1]]].sum() for b in likely])
+        present[own] = 0
+        return likely[100 * common >= threshold * (sizes[a] + sizes[likely] - common)]
+
+    return spanning_links(np.array(ids), sizes, np.stack([registers(s) for s in sets]), threshold, confirm)
+
+
+def bucket_links(buckets: np.ndarray, ids: np.ndarray, sizes: np.ndarray, marks: np.ndarray, threshold: int) -> list[tuple[int, int]]:
+    """Probable links within each run of equal ``buckets``. Most hold two
+    documents; these are compared all at once."""
+    starts = np.flatnonzero(np.concatenate(([True], buckets[1:] != buckets[:-1]))[:len(buckets)])
+    ends = np.append(starts[1:], len(buckets))
+    a = starts[ends - starts == 2]
+    a = a[100 * np.minimum(sizes[a], sizes[a + 1]) >= threshold * np.maximum(sizes[a], sizes[a + 1])]
+    a = a[likely_similarity(marks[a], marks[a + 1], sizes[a], sizes[a + 1]) >= threshold / 100 - MARGIN]
+    links = list(zip(ids[a], ids[a + 1]))
+    for start, end in zip(starts, ends):
+        if end - start > 2:
+            links += spanning_links(ids[start:end], sizes[start:end], marks[start:end], threshold)
+    return links
+
+
+def _pairs(links: list[tuple[int, int]]) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array([x[i] for x in links], pa.int64()) for i in (0, 1)], ["a", "b"])
+
+
+def _probable_links(threshold: int):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # The last bucket of a batch may go on in the next one.
+        held = [np.empty(0, np.int64)] * 3 + [np.empty((0, REGISTERS), np.uint16)]
+        for batch in batches:
+            new = [batch[c].to_numpy() for c in ("bucket", "id", "n_shingles")]
+            new.append(np.frombuffer(b"".join(batch["registers"].to_pylist()), np.uint16).reshape(-1, REGISTERS))
+            held = [np.concatenate(x) for x in zip(held, new)]
+            whole = np.searchsorted(held[0], held[0][-1]) if len(held[0]) else 0
+            yield _pairs(bucket_links(*(x[:whole] for x in held), threshold))
+            held = [x[whole:] for x in held]
+        yield _pairs(bucket_links(*held, threshold))
+    return run
+
+
 def _links(threshold: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         key, ids, texts = None, [], []
 
         def done() -> pa.RecordBatch:
-            found = cluster_links(ids, texts, threshold) if len(ids) > 1 else []
-            return pa.RecordBatch.from_arrays([pa.array([x[0] for x in found], pa.int64()),
-                                               pa.array([x[1] for x in found], pa.int64())], ["a", "b"])
+            return _pairs(cluster_links(ids, texts, threshold) if len(ids) > 1 else [])
 
         for batch in batches:
             for now, i, text in zip(zip(*(batch[c].to_pylist() for c in ("cluster", "block_a", "block_b"))),
@@ -162,6 +207,15 @@ def _links(threshold: int):
     return run
 
 
+def _in_blocks(members: DataFrame, key: str) -> DataFrame:
+    """Every row once for each pair of blocks that its own one forms, as
+    ``block_a, block_b``; ``n_blocks`` says into how many its group is dealt."""
+    own = F.pmod(F.xxhash64(key), F.col("n_blocks")).cast("int")
+    return (members.withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)))
+            .withColumns({"block_a": F.least("own", "other"), "block_b": F.greatest("own", "other")})
+            .drop("own", "other", "n_blocks"))
+
+
 def near_duplicates(docs: DataFrame, threshold: int = 85) -> DataFrame:
     """``doc_id, n_shingles, component_id, kept`` for every row of ``docs``.
 
@@ -174,27 +228,29 @@ def near_duplicates(docs: DataFrame, threshold: int = 85) -> DataFrame:
     """
     spark = docs.sparkSession
     docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    sketches = save(docs.mapInArrow(_sketch, "doc_id long, text_key binary, n_shingles long, bands array<long>"),
+    sketches = save(docs.mapInArrow(_sketch, "doc_id long, text_key binary, n_shingles long, registers binary, bands array<long>"),
                     "sketches")
     copies = (sketches.where("text_key is not null and doc_id is not null").groupBy("text_key")
-              .agg(F.min("doc_id").alias("id"), F.any_value("bands").alias("bands"),
-                   (F.any_value("n_shingles") + 500).alias("weight")))
-    copies = save(copies, "copies")
-
-    banded = copies.select("id", F.explode("bands").alias("band"))
-    buckets = banded.groupBy("band").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last")
-    pairs = banded.join(buckets, "band").where("id != first").select(F.col("id").alias("a"), F.col("first").alias("b")).distinct()
+              .agg(F.min("doc_id").alias("id"), *(F.any_value(c).alias(c) for c in ("n_shingles", "registers", "bands"))))
+    copies = save(copies.withColumn("copy", F.monotonically_increasing_id()), "copies")
+
+    banded = copies.select("copy", F.explode("bands").alias("band"))
+    same = [F.count("copy").alias("members"), F.min("copy").alias("first"), F.max("copy").alias("last"), F.bit_xor(F.xxhash64("copy")).alias("mix")]
+    buckets = (banded.groupBy("band").agg(*same).where("members > 1").groupBy("members", "first", "last", "mix")
+               .agg(F.min("band").alias("band")).select("band", F.ceil(F.col("members") / BUCKET_BLOCK).cast("int").alias("n_blocks")))
+    members = (_in_blocks(banded.join(buckets, "band"), "copy")
+               .select("copy", F.xxhash64("band", "block_a", "block_b").alias("bucket"))
+               .join(copies.select("copy", "id", "n_shingles", "registers"), "copy"))
+    pairs = (members.repartition("bucket").sortWithinPartitions("bucket")
+             .mapInArrow(_probable_links(threshold), "a long, b long").where("a != b").distinct())
     pairs = save(pairs, "pairs")
     ids = pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct()
     clusters = save(connected_components(ids, pairs), "clusters")
 
-    blocks = (clusters.join(copies.select("id", "weight"), "id").groupBy("component")
+    blocks = (clusters.join(copies.select("id", (F.col("n_shingles") + 500).alias("weight")), "id").groupBy("component")
               .agg(F.ceil(F.sum("weight") / BLOCK).cast("int").alias("n_blocks")))
-    placed = (clusters.join(blocks, "component")
-              .withColumn("own", F.pmod(F.xxhash64("id"), F.col("n_blocks")).cast("int"))
-              .select("id", "component", "own", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)).alias("other")))
-    placed = placed.select(F.col("id").alias("doc_id"), F.col("component").alias("cluster"),
-                           F.least("own", "other").alias("block_a"), F.greatest("own", "other").alias("block_b"))
+    placed = _in_blocks(clusters.join(blocks, "component"), "id").select(
+        F.col("id").alias("doc_id"), F.col("component").alias("cluster"), "block_a", "block_b")
     grouped = docs.join(small_side(save(placed, "placed")), "doc_id").repartition("cluster", "block_a", "block_b")
     links = save(grouped.sortWithinPartitions("cluster", "block_a", "block_b")
                  .mapInArrow(_links(threshold), "a long, b long"), "links")

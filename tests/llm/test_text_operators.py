@@ -112,6 +112,27 @@ def test_near_duplicates_match_all_pairs(spark):
     assert [found[i]["n_shingles"] for i in range(len(texts))] == [len(s) for s in sets]
 
 
+def test_documents_of_one_template_form_no_cluster():
+    # Made-up documents: half of each is the same form letter.
+    letter = " ".join(f"form{i}" for i in range(200))
+    sets = [near_dups.shingles(f"{letter} {' '.join(f'own{n}x{i}' for i in range(100))}".encode()) for n in range(300)]
+    marks, sizes = np.stack([near_dups.registers(s) for s in sets]), np.array([len(s) for s in sets])
+    members = sorted((band, n) for n, m in enumerate(marks) for band in near_dups.bands(m).tolist())
+    buckets, ids = (np.array(x) for x in zip(*members))
+    assert len(np.unique(buckets)) < len(buckets) - 1000  # they do meet
+    links = near_dups.bucket_links(buckets, ids, sizes[ids], marks[ids], 85)
+    assert len({i for link in links for i in link}) < 10
+
+
+@pytest.mark.parametrize("block", [2, 5_000])
+def test_blocks_lose_no_link(spark, monkeypatch, block):
+    monkeypatch.setattr(near_dups, "BUCKET_BLOCK", block)
+    words = prose(1, 150).split()
+    texts = [" ".join([*words[:i], "changed", *words[i + 1:]]) for i in range(0, 150, 10)] + [prose(2, 150)]
+    found = {r["doc_id"]: r["component_id"] for r in near_dups.near_duplicates(table(spark, texts)).collect()}
+    assert found == {i: 0 for i in range(15)} | {15: 15}
+
+
 @pytest.mark.parametrize("similarity, most", [(0.85, 2e-5), (0.80, 4e-4)])
 def test_linked_pairs_share_a_band(similarity, most):
     rng, missed, n = np.random.default_rng(3), 0, 400_000
