@@ -14,9 +14,9 @@ from itertools import chain
 import numpy as np
 
 #: Chunks a worker remembers before it starts afresh (about 200 bytes each).
-REMEMBERED = 600_000
+REMEMBERED = 300_000
 #: Texts encoded together.
-TOGETHER = 1000
+TOGETHER = 250
 
 # Latin-1 members of the Unicode classes that tokenizer patterns name.
 _CLASSES = {r"\p{L}": "A-Za-z\xaa\xb5\xba\xc0-\xd6\xd8-\xf6\xf8-\xff", r"\p{N}": "0-9\xb2\xb3\xb9\xbc-\xbe",
