@@ -31,6 +31,8 @@ from hotcube.llm.tables import save
 
 #: Bytes of text in a chunk, on average; a longer document is a chunk's main part.
 CHUNK_BYTES = 24_000_000
+#: Distinct words that one task scores; they are small to store but slow to score.
+SCORED = 100_000
 START = "▁"
 LOG_2 = math.log10(2)
 
@@ -112,7 +114,7 @@ def document_scores(docs: DataFrame, vocabulary: bytes, training) -> DataFrame:
 
     uses = save(docs.groupBy("chunk").applyInArrow(count, "chunk long, word string, n long"), "uses")
     words = save(uses.groupBy("word").agg(F.sum("n").alias("n")), "words")
-    n_words, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count_if(F.col("n") > 0)).first()
+    n_words, distinct, n_rows = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count_if(F.col("n") > 0), F.count("*")).first()
     total, kinds = n_words + ends, distinct + (ends > 0)
     base = lambda n: np.log10((n + 0.5) / (total + 0.5 * (kinds + 1)))
 
@@ -144,7 +146,7 @@ def document_scores(docs: DataFrame, vocabulary: bytes, training) -> DataFrame:
                          "train_tokens": pa.array([total] * len(rows), pa.int64()),
                          "base_score": pa.array(plainly, pa.float64()), "score": pa.array(marginal, pa.float64())})
 
-    scored = words.mapInArrow(weigh, "word string, n long, log_p double")
+    scored = words.repartition(n_rows // SCORED + 1).mapInArrow(weigh, "word string, n long, log_p double")
     dictionaries = uses.select("chunk", "word").join(scored, "word")
     return docs.groupBy("chunk").cogroup(dictionaries.groupBy("chunk")).applyInArrow(
         add_up, "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double")
