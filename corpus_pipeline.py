@@ -2,8 +2,8 @@
 
 Each stage takes ``(spark, docs, tables_dir)`` and works on all that the one
 before has kept. All but the last return the columns of the documents; the last
-returns where each document goes in the training batches. Stages before it
-drop or change documents by ``doc_id``; rows without one are kept as they are.
+returns where each document goes in the training batches. A verdict reaches
+exactly the row that it is about, also where a ``doc_id`` repeats or is null.
 """
 
 from __future__ import annotations
