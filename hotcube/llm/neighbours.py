@@ -4,8 +4,12 @@ Vectors are rotated at random, a few coordinates are cut into cells, and a
 Hilbert curve through the cells orders them. Close vectors mostly get close
 keys; several orderings, each with its own rotation and shift, make up for the
 places where one curve tears neighbours apart. Each ordering is cut into key
-ranges of equal size. A query visits the ranges around its own key, every range
-returns its best matches by exact inner product, and the results merge.
+ranges of equal size, and the first one partitions the table. A query meets the
+vectors that lie in the window of ranges around its own key in any ordering,
+each of them once, by exact inner product.
+
+How wide the windows must be depends on the data: a bounded sample tells. They
+are narrow where vectors form clusters, and never cost more than a full search.
 """
 
 from __future__ import annotations
@@ -20,9 +24,12 @@ from pyspark.sql import functions as F
 from hotcube.llm.tables import save
 
 #: Orderings, coordinates per curve, and bits per coordinate.
-CURVES, COORDINATES, BITS = 6, 6, 5
-#: Key ranges of each ordering, and how many a query visits on each side of its own.
-RANGES, REACH = 16, 3
+CURVES, COORDINATES, BITS = 3, 3, 10
+#: Key ranges of each ordering.
+RANGES = 16
+#: Vectors that set the cuts between ranges and the width of the windows, on average,
+#: and the part of their neighbours that the windows must hold.
+SAMPLE, RECALL = 4096, 0.95
 #: Vectors and queries that meet in one task; larger ranges are dealt into blocks.
 BLOCK = 16_384
 
@@ -55,13 +62,58 @@ def curve_keys(vectors: np.ndarray, curve: int) -> np.ndarray:
     """Keys of vectors in one ordering; only their direction counts."""
     rng = np.random.default_rng([curve, vectors.shape[1]])
     turn = np.linalg.qr(rng.normal(size=(vectors.shape[1], vectors.shape[1])))[0][:, :COORDINATES]
-    shift = rng.uniform(0, 1, COORDINATES)
+    shift = rng.uniform(0, 1, turn.shape[1])
     unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
     # Coordinates of a direction spread about one over the root of the dimension.
     spread = unit @ turn * np.sqrt(vectors.shape[1])
     return hilbert_keys(np.clip((spread + 4) / 8 * ((1 << BITS) - 1) + shift, 0, (1 << BITS) - 1).astype(np.int64))
 
 
+def key_ranges(vectors: np.ndarray, cuts: np.ndarray) -> np.ndarray:
+    """The range of each vector (row) in each ordering (column)."""
+    return np.stack([np.searchsorted(own, curve_keys(vectors, curve), "right") for curve, own in enumerate(cuts)], axis=1)
+
+
+def windows(ranges: np.ndarray, width: int) -> np.ndarray:
+    """First range of the window around each range. Windows at either end of a
+    curve are moved inwards, so that all are equally wide."""
+    return np.clip(ranges - width // 2, 0, RANGES - width)
+
+
+def within(ranges: np.ndarray, first: np.ndarray, width: int) -> np.ndarray:
+    """Whether vectors lie in a query's window in any ordering (last axis)."""
+    return ((ranges >= first) & (ranges < first + width)).any(axis=-1)
+
+
+def fit(sample: np.ndarray, n: int, k: int) -> tuple[np.ndarray, int]:
+    """Cuts between the ranges of each ordering, and the least width of windows
+    that hold ``RECALL`` of the neighbours.
+
+    Of the ``k`` nearest among ``n`` vectors, a sample holds its share, so only
+    that many of its nearest are looked for.
+    """
+    keys = [curve_keys(sample, curve) for curve in range(CURVES)]
+    cuts = np.stack([np.quantile(own, np.arange(1, RANGES) / RANGES, method="higher") for own in keys])
+    if len(sample) < 2:
+        return cuts, RANGES
+    asked = np.arange(min(len(sample), 1000))
+    scores = sample[asked] @ sample.T
+    scores[asked, asked] = -np.inf
+    share = min(len(sample) - 1, math.ceil(k * len(sample) / n))
+    best = np.argpartition(-scores, share - 1, axis=1)[:, :share]
+    ranges = key_ranges(sample, cuts)
+    for width in range(1, RANGES):
+        if within(ranges[best], windows(ranges[asked], width)[:, None], width).mean() >= RECALL:
+            return cuts, width
+    return cuts, RANGES
+
+
+def flat(lists: pa.ChunkedArray | pa.Array) -> np.ndarray:
+    """The elements of a column of lists, joined."""
+    lists = lists.combine_chunks() if isinstance(lists, pa.ChunkedArray) else lists
+    return lists.flatten().to_numpy(zero_copy_only=False)
+
+
 def best_matches(vectors: np.ndarray, ids: np.ndarray, query: np.ndarray, query_id: int, scores: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
     """Ids and exact scores of the ``k`` best of ``vectors``, ties by id.
 
@@ -91,59 +143,68 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 20) -> DataFrame:
         F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>"), is_query.alias("is_query")).where(
         F.col("vec_id").isNotNull() & ~F.exists("embedding", bad) & F.exists("embedding", lambda x: x != 0))
     rows = save(rows, "vectors")
-    sizes = rows.groupBy(F.size("embedding").alias("size")).count().orderBy(F.desc("count"), "size").first()
+    sizes = rows.groupBy(F.size("embedding").alias("size")).agg(F.count("*").alias("n"), F.count_if("is_query")).orderBy(F.desc("n"), "size").first()
     if sizes is None:
         return rows.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score double")
-    size, n = sizes
+    size, _, n_queries = sizes
     rows = rows.where(F.size("embedding") == size)
 
     def matrix(batch) -> np.ndarray:
-        column = batch["embedding"]
-        column = column.combine_chunks() if isinstance(column, pa.ChunkedArray) else column
-        return column.flatten().to_numpy(zero_copy_only=False).reshape(-1, size)
-
-    def keys(batches):
-        for batch in batches:
-            for curve in range(CURVES):
-                yield pa.RecordBatch.from_arrays([pa.array(np.full(batch.num_rows, curve)), pa.array(curve_keys(matrix(batch), curve))], ["curve", "key"])
+        return flat(batch["embedding"]).reshape(-1, size)
 
     own = Window.partitionBy("embedding").orderBy("vec_id")
     searched = save(rows.withColumn("copy", F.row_number().over(own)).where(F.col("copy") <= k + 1).select("vec_id", "embedding"), "searched")
-    cuts = [i / RANGES for i in range(1, RANGES)]
-    bounds = dict(searched.mapInArrow(keys, "curve long, key long").groupBy("curve").agg(F.percentile_approx("key", cuts, 100_000)).collect())
+    n = searched.count()
+    draw = F.pmod(F.xxhash64("vec_id"), F.lit(1 << 30)) / (1 << 30)
+    sample = matrix(searched.where(draw * n < SAMPLE).select("embedding").toArrow())
+    cuts, width = fit(sample, n, k)
+    # Ranges that hold more than others, such as near copies, get more blocks.
+    shares = np.bincount(key_ranges(sample, cuts)[:, 0], minlength=RANGES) / len(sample)
+    blocks = np.ceil(np.maximum(shares * n / BLOCK, 1)).astype(int)
+    before = np.cumsum(blocks) - blocks
+    asked_blocks = n_queries // BLOCK + 1
 
     def place(batches):
         for batch in batches:
-            for curve in range(CURVES):
-                ranges = np.searchsorted(bounds[curve], curve_keys(matrix(batch), curve))
-                yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(np.full(batch.num_rows, curve)), pa.array(ranges)],
-                                                 [*batch.schema.names, "curve", "range"])
-
-    schema = "vec_id long, embedding array<double>, curve long, range long"
-    blocks = math.ceil(n / RANGES / BLOCK)
-    block = lambda salt: F.pmod(F.xxhash64("vec_id", F.lit(salt)), F.lit(blocks))
-    each = lambda name: F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias(name)
-    stock = searched.mapInArrow(place, schema).select("*", block(1).alias("part")).select("*", each("asked"))
-    # Windows at either end of a curve are moved inwards, so that all are equally wide.
-    middle = F.greatest(F.lit(REACH), F.least(F.col("range"), F.lit(RANGES - 1 - REACH)))
-    visits = (rows.where("is_query").select("vec_id", "embedding").mapInArrow(place, schema)
-              .select("vec_id", "embedding", "curve", F.explode(F.sequence(middle - REACH, middle + REACH)).alias("range"), block(2).alias("asked"))
-              .select("*", each("part")))
+            ranges = key_ranges(matrix(batch), cuts)
+            lists = pa.ListArray.from_arrays(np.arange(len(ranges) + 1, dtype=np.int32) * CURVES, pa.array(ranges.ravel()))
+            yield pa.RecordBatch.from_arrays([*batch.columns, lists], [*batch.schema.names, "ranges"])
+
+    placed = lambda df: df.select("vec_id", "embedding").mapInArrow(place, "vec_id long, embedding array<double>, ranges array<long>")
+    of_range = lambda values: F.get(F.array(*map(F.lit, values.tolist())), F.col("ranges")[0].cast("int"))
+    block = lambda salt, count: F.pmod(F.xxhash64("vec_id", F.lit(salt)), count)
+    each = lambda count, name: F.explode(F.sequence(F.lit(0), F.lit(count - 1))).alias(name)
+    stock = (placed(searched).withColumn("part", (of_range(before) + block(1, of_range(blocks))).cast("int"))
+             .select("*", each(asked_blocks, "asked")))
+    visits = (placed(rows.where("is_query")).withColumn("asked", block(2, F.lit(asked_blocks)).cast("int"))
+              .select("*", each(int(blocks.sum()), "part")))
 
     def search(stock: pa.Table, queries: pa.Table) -> pa.Table:
-        ids, found = stock["vec_id"].to_numpy(), []
-        if len(ids) and queries.num_rows:
+        ids, query_ids, found = stock["vec_id"].to_numpy(), queries["vec_id"].to_numpy(), []
+        if len(ids) and len(query_ids):
             held, asked = matrix(stock), matrix(queries)
-            for at in range(0, len(asked), 256):
-                for query, i, scores in zip(asked[at:at + 256], queries["vec_id"].to_numpy()[at:at + 256], asked[at:at + 256] @ held.T):
-                    found.append((i, *best_matches(held, ids, query, i, scores, k)))
+            ranges = flat(stock["ranges"]).reshape(-1, CURVES)
+            first = windows(flat(queries["ranges"]).reshape(-1, CURVES), width)
+            # All vectors here share their first range. Queries whose first window holds it
+            # meet them all; others meet a selection, made once for those with equal windows.
+            whole = within(ranges[0, :1], first[:, :1], width)
+            first[:, 0] = RANGES
+            first[whole] = -1
+            kinds, kind = np.unique(first, axis=0, return_inverse=True)
+            for i, window in enumerate(kinds):
+                met = slice(None) if window[0] < 0 else np.flatnonzero(within(ranges, window, width))
+                near, near_ids, members = held[met], ids[met], np.flatnonzero(kind.ravel() == i)
+                for at in range(0, len(members) if len(near_ids) else 0, 256):
+                    some = members[at:at + 256]
+                    for q, scores in zip(some, asked[some] @ near.T):
+                        found.append((query_ids[q], *best_matches(near, near_ids, asked[q], query_ids[q], scores, k)))
         return pa.table({"query_id": pa.array([x[0] for x in found], pa.int64()),
                          "vec_ids": pa.array([x[1] for x in found], pa.list_(pa.int64())),
                          "scores": pa.array([x[2] for x in found], pa.list_(pa.float64()))})
 
-    group = ["curve", "range", "part", "asked"]
+    group = ["part", "asked"]
     found = stock.groupBy(*group).cogroup(visits.groupBy(*group)).applyInArrow(search, "query_id long, vec_ids array<long>, scores array<double>")
-    # At most one list of k matches for each range visited.
+    # At most one list of k matches for each block of vectors.
     pairs = F.transform(F.arrays_zip("vec_ids", "scores"), lambda x: F.struct((-x["scores"]).alias("far"), x["vec_ids"].alias("vec_id")))
     merged = found.groupBy("query_id").agg(F.slice(F.array_sort(F.array_distinct(F.flatten(F.collect_list(pairs)))), 1, k).alias("best"))
     return merged.select("query_id", F.posexplode("best").alias("rank", "x")).select(

@@ -291,6 +291,29 @@ def test_neighbours_reach_nine_tenths_of_brute_force(spark):
     assert found["query_id"].nunique() == 40 and hits >= 0.9 * 40 * 20
 
 
+def test_neighbour_windows_follow_the_data():
+    rng = np.random.default_rng(3)
+    centres = rng.normal(size=(60, 32))
+    clustered = centres[rng.integers(0, 60, 3000)] + 0.05 * rng.normal(size=(3000, 32))
+    even = rng.normal(size=(3000, 32))
+    work, held = [], []
+    for points in (clustered, even / np.linalg.norm(even, axis=1, keepdims=True)):
+        cuts, width = neighbours.fit(points[:1500], 3000, 20)
+        ranges = neighbours.key_ranges(points, cuts)
+        met = neighbours.within(ranges, neighbours.windows(ranges[:200], width)[:, None], width)
+        scores = points[:200] @ points.T
+        scores[np.arange(200), np.arange(200)] = -np.inf
+        work.append(met.mean())
+        held.append(np.take_along_axis(met, np.argsort(-scores, axis=1)[:, :20], 1).mean())
+    assert min(held) >= 0.9 and work[0] < 0.4 and work[1] < 1
+
+
+def test_neighbours_without_queries_or_with_one_vector(spark):
+    one = spark.createDataFrame([(1, [1.0, 2.0])], "vec_id long, embedding array<double>")
+    assert neighbours.nearest(one, F.col("vec_id") == 1).isEmpty()
+    assert neighbours.nearest(one.unionAll(one.withColumn("vec_id", F.lit(2))), F.col("vec_id") == 5).isEmpty()
+
+
 def test_lattice_sums_all_segmentations():
     scores = {"▁": -1.0, "▁a": -0.7, "a": -1.2, "b": -0.9, "ab": -0.5, "▁ab": -2.0}
     def paths(text):
