@@ -80,14 +80,15 @@ def pack(lengths: DataFrame, buckets: int = BUCKETS, budget: int = BUDGET) -> Da
     dropped: the last bucket holds the longest sequence. Null lengths count
     as 0. Repeated rows are packed each on its own.
     """
-    lengths = save(lengths.select("doc_id", F.coalesce("n_tokens", F.lit(0)).alias("n_tokens")), "lengths")
+    # Rows are dealt into parts by a number of their own, as many may share a doc_id.
+    lengths = save(lengths.select("doc_id", F.coalesce("n_tokens", F.lit(0)).alias("n_tokens"), F.monotonically_increasing_id().alias("row")), "lengths")
     aligned = (F.ceil(F.greatest("n_tokens", F.lit(1)) / ALIGNED) * ALIGNED).cast("long")
     # One row for each aligned length that occurs.
     histogram = lengths.groupBy(aligned.alias("length")).count().orderBy("length").collect()
     ends = best_boundaries(np.array([r[0] for r in histogram]), np.array([r[1] for r in histogram]), buckets) if histogram else [ALIGNED]
     bucket = F.coalesce(*(F.when(F.col("n_tokens") <= end, F.lit(end)) for end in ends)).cast("long")
     groups = sum(r[1] for r in histogram) // NUMBERED + 1
-    dealt = lengths.withColumn("bucket", bucket).withColumn("part", F.pmod(F.xxhash64("doc_id"), F.lit(groups)))
+    dealt = lengths.withColumn("bucket", bucket).withColumn("part", F.pmod(F.xxhash64("row"), F.lit(groups)))
     # Rows are numbered within parts of a bucket; parts follow each other.
     own = Window.partitionBy("bucket").orderBy("part")
     before = dealt.groupBy("bucket", "part").count().select("bucket", "part", (F.sum("count").over(own) - F.col("count")).alias("before"))
