@@ -51,8 +51,16 @@ def vectors(texts: list[str], idf: np.ndarray) -> np.ndarray:
     found = np.zeros((len(texts), DIMENSIONS), np.float32)
     for row, text in zip(found, texts):
         row[:] = trigrams(text)
-    found = np.log1p(found) * idf
-    return found / np.maximum(np.linalg.norm(found, axis=1, keepdims=True), 1e-9)
+    # In place, as a sample of a language takes tens of megabytes.
+    np.log1p(found, out=found)
+    found *= idf
+    found /= np.maximum(np.sqrt(np.einsum("ij,ij->i", found, found)), 1e-9)[:, None]
+    return found
+
+
+def cluster_sums(points: np.ndarray, nearest: np.ndarray, k: int) -> np.ndarray:
+    """The sum of the points of each cluster."""
+    return (np.arange(k)[:, None] == nearest).astype(np.float32) @ points
 
 
 def cluster(points: np.ndarray, k: int = CENTROIDS, steps: int = 10) -> np.ndarray:
@@ -62,7 +70,8 @@ def cluster(points: np.ndarray, k: int = CENTROIDS, steps: int = 10) -> np.ndarr
         centres = np.vstack([centres, points[(points @ centres.T).max(axis=1).argmin()]])
     for _ in range(steps):
         nearest = (points @ centres.T).argmax(axis=1)
-        sums = np.stack([points[nearest == i].sum(axis=0) if (nearest == i).any() else c for i, c in enumerate(centres)])
+        filled = np.bincount(nearest, minlength=len(centres))[:, None] > 0
+        sums = np.where(filled, cluster_sums(points, nearest, len(centres)), centres)
         centres = sums / np.maximum(np.linalg.norm(sums, axis=1, keepdims=True), 1e-9)
     return centres
 
@@ -78,8 +87,8 @@ def radius(points: np.ndarray, centres: np.ndarray) -> float:
     mean before it is compared, so that few points don't confirm themselves."""
     near = points @ centres.T
     rows, own = np.arange(len(points)), near.argmax(axis=1)
-    sums = np.stack([points[own == i].sum(axis=0) for i in range(len(centres))])
-    along = (points * sums[own]).sum(axis=1)
+    sums = cluster_sums(points, own, len(centres))
+    along = (points @ sums.T)[rows, own]
     rest = (sums ** 2).sum(axis=1)[own] - 2 * along + 1
     near[rows, own] = np.where(rest > 1e-3, (along - 1) / np.sqrt(np.maximum(rest, 1e-3)), 0)
     return PART * max(0.0, float(np.quantile(near.max(axis=1) / reach(points), QUANTILE)))
