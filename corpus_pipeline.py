@@ -41,7 +41,7 @@ def good_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataF
 
 def known_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents that are close to no language of the labelled ones."""
-    return _without(docs, lambda rows: language.predict(rows, language.fit(rows)).where("rejected"))
+    return language.predict(docs, language.fit(docs), F.struct("*").alias("row")).where("not rejected").select("row.*")
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

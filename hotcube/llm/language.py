@@ -18,7 +18,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hotcube.llm.tables import save, small_side
@@ -140,20 +140,22 @@ def fit(labelled: DataFrame) -> LanguageModel:
                          np.array([r["radius"] for r in found]))
 
 
-def predict(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """``doc_id, lang_pred, score, rejected`` for every row of ``docs``.
+def predict(docs: DataFrame, model: LanguageModel, keep: Column | None = None) -> DataFrame:
+    """``keep`` (``doc_id`` by default) with ``lang_pred, score, rejected`` for
+    every row of ``docs``.
 
     ``score`` is the cosine of the best language relative to the runner-up:
     0.5 for a tie, 1 without a rival. Null texts and texts without letters are
     ``und`` with a score of 0, and rejected; so are all if nothing was learnt.
-    Other columns are ignored.
+    Only the texts go to Python, so ``keep`` may hold whole rows.
     """
     names = sorted(set(model.languages))
     groups = [np.flatnonzero([x == name for x in model.languages]) for name in names]
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    @F.arrow_udf("lang_pred string, score double, rejected boolean")
+    def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            texts = batch["text"].to_pylist()
+            texts = batch.to_pylist()
             langs, scores, far = [UNKNOWN] * len(texts), np.zeros(len(texts)), np.ones(len(texts), bool)
             known = [i for i, t in enumerate(texts) if names and t and any(map(str.isalpha, t))]
             for at in range(0, len(known), 128):
@@ -168,7 +170,8 @@ def predict(docs: DataFrame, model: LanguageModel) -> DataFrame:
                 far[rows] = first / reach(points) < np.array([model.radii[g[0]] for g in groups])[top]
                 for i, t in zip(rows, top):
                     langs[i] = names[t]
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(langs), pa.array(scores), pa.array(far)],
-                                             ["doc_id", "lang_pred", "score", "rejected"])
-    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(
-        run, "doc_id long, lang_pred string, score double, rejected boolean")
+            yield pa.StructArray.from_arrays([pa.array(langs, pa.string()), pa.array(scores), pa.array(far)],
+                                             ["lang_pred", "score", "rejected"])
+    keep = F.col("doc_id").cast("long").alias("doc_id") if keep is None else keep
+    found = docs.select(keep, run(F.col("text").cast("string")).alias("found"))
+    return found.select(found.columns[0], "found.*")

@@ -8,6 +8,7 @@ import random
 import pytest
 
 import corpus_pipeline
+from hotcube.llm import tables
 
 WORDS = "the of and river stone light over under small great house tree walks sees long road".split()
 
@@ -66,3 +67,13 @@ def test_copies_at_four_fifths_are_dropped(spark):
     copy = ["changed" if i in (40, 80) else w for i, w in enumerate(words)]
     docs = spark.createDataFrame([(1, " ".join(words)), (2, " ".join(copy)), (3, prose(3))], "doc_id long, text string")
     assert sorted(r["doc_id"] for r in corpus_pipeline.one_of_each(spark, docs, "").collect()) == [1, 3]
+
+
+def test_language_stage_stores_no_copy_of_the_documents(spark, tmp_path, monkeypatch):
+    rows = [(i, "".join(random.Random(i).choices("etaoin shrdlu", k=2000)), "en") for i in range(200)]
+    spark.createDataFrame(rows, "doc_id long, text string, lang string").write.parquet(str(tmp_path / "documents"))
+    monkeypatch.setattr(tables, "scratch_path", lambda _, name: str(tmp_path / "saved" / name))
+    size = lambda folder: sum(f.stat().st_size for f in (tmp_path / folder).rglob("*.parquet"))
+    kept = corpus_pipeline.known_language(spark, spark.read.parquet(str(tmp_path / "documents")), "")
+    assert kept.count() > 150
+    assert size("saved") < size("documents") / 10
